@@ -160,3 +160,144 @@ def stage_quake_events(spark: SparkSession, data_dir: str, path: str | None = No
     path = path or output_path(spark, "staged", CATALOG_TABLE)
     stage_catalog(catalog(spark, data_dir, keep=("event_id",)), path)
     return spark.read.parquet(path).select("event_id", "event_time", "magnitude", "location", "year", "month")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over a
+# view named after each input table. Tests compare the jobs with it.
+
+_BANDS = """CASE WHEN magnitude >= 1 AND magnitude < 2 THEN '1-2'
+            WHEN magnitude >= 2 AND magnitude < 3 THEN '2-3'
+            WHEN magnitude >= 3 AND magnitude < 4 THEN '3-4'
+            WHEN magnitude >= 4 AND magnitude < 5 THEN '4-5'
+            WHEN magnitude >= 5 AND magnitude < 6 THEN '5-6'
+            ELSE '0-0' END"""
+
+CATALOG_PROJECTION_SQL = "SELECT event_time, magnitude, location FROM quake_events"
+
+DAILY_AVERAGE_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM quake_events GROUP BY 1"""
+
+DAILY_AVERAGE_DROP_MISSING_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, avg(magnitude) AS avg_magnitude
+FROM quake_events WHERE magnitude IS NOT NULL GROUP BY 1"""
+
+MAGNITUDE_HISTOGRAM_SQL = f"""
+SELECT {_BANDS} AS mag_range, count(*) AS total
+FROM quake_events WHERE magnitude IS NOT NULL GROUP BY 1"""
+
+MAGNITUDE_HISTOGRAM_CUSTOM_EDGES_SQL = """
+SELECT CASE WHEN magnitude >= -1 AND magnitude < 9 AND NOT isnan(magnitude)
+            THEN CAST(CAST(floor(magnitude) AS INTEGER) AS VARCHAR) || '-'
+                 || CAST(CAST(floor(magnitude) AS INTEGER) + 1 AS VARCHAR)
+            ELSE '0-0' END AS mag_range,
+       count(*) AS total
+FROM quake_events WHERE magnitude IS NOT NULL GROUP BY 1"""
+
+LOCATION_AVERAGE_SQL = """
+SELECT location, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM quake_events WHERE location IS NOT NULL AND location <> '' GROUP BY 1"""
+
+LOCATION_AVERAGE_DROP_MISSING_SQL = """
+SELECT location, avg(magnitude) AS avg_magnitude
+FROM quake_events WHERE location IS NOT NULL AND location <> '' AND magnitude IS NOT NULL GROUP BY 1"""
+
+MONTH_DAILY_AVERAGE_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date,
+       avg(CASE WHEN month(event_time) = 1 THEN magnitude ELSE 0 END) AS avg_magnitude
+FROM quake_events WHERE month(event_time) <> 1 OR magnitude IS NOT NULL GROUP BY 1"""
+
+MONTH_DAILY_AVERAGE_LEGACY_SQL = """
+WITH means AS (
+  SELECT CAST(event_time AS DATE) AS event_date,
+         avg(CASE WHEN month(event_time) % 10 = 1 THEN magnitude ELSE 0 END) AS avg_magnitude
+  FROM quake_events WHERE month(event_time) % 10 <> 1 OR magnitude IS NOT NULL GROUP BY 1)
+SELECT * FROM means WHERE event_date > (SELECT min(event_date) FROM means)"""
+
+MONTH_ONLY_DAILY_AVERAGE_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM quake_events WHERE month(event_time) = 1 GROUP BY 1"""
+
+ALL_MONTHS_DAILY_AVERAGE_SQL = """
+SELECT CAST(k AS INTEGER) AS month, CAST(event_time AS DATE) AS event_date,
+       avg(CASE WHEN month(event_time) = k THEN magnitude ELSE 0 END) AS avg_magnitude
+FROM quake_events, range(1, 13) AS months(k)
+WHERE month(event_time) <> k OR magnitude IS NOT NULL
+GROUP BY 1, 2"""
+
+_WEEK = "'week ' || CAST(CAST(ceil(day(event_time) / 7) AS INTEGER) AS VARCHAR)"
+
+WEEKLY_MAGNITUDES_SQL = f"""
+SELECT {_WEEK} AS week, coalesce(magnitude, 0) AS magnitude
+FROM quake_events WHERE coalesce(magnitude, 0) BETWEEN 0 AND 2"""
+
+WEEKLY_MAGNITUDES_LEGACY_SQL = """
+SELECT 'week ' || CAST(CAST(ceil((day(event_time) % 10) / 7) AS INTEGER) AS VARCHAR) AS week,
+       coalesce(magnitude, 0) AS magnitude
+FROM quake_events WHERE coalesce(magnitude, 0) BETWEEN 0 AND 2 AND day(event_time) % 10 <> 0"""
+
+WEEKLY_MAGNITUDES_CUSTOM_BAND_SQL = f"""
+SELECT {_WEEK} AS week, coalesce(magnitude, 0) AS magnitude
+FROM quake_events WHERE coalesce(magnitude, 0) BETWEEN 3 AND 6"""
+
+WEEKLY_MAGNITUDE_SUMMARY_SQL = f"""
+SELECT week, count(*) AS events, avg(magnitude) AS avg_magnitude
+FROM ({WEEKLY_MAGNITUDES_SQL}) GROUP BY 1"""
+
+DAILY_EVENT_COUNT_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS events FROM quake_events GROUP BY 1"""
+
+LOCATION_EVENT_COUNT_SQL = """
+SELECT location, count(*) AS events FROM quake_events
+WHERE location IS NOT NULL AND location <> '' GROUP BY 1"""
+
+LOCATION_MAGNITUDE_HISTOGRAM_SQL = f"""
+SELECT location, {_BANDS} AS mag_range, count(*) AS total FROM quake_events
+WHERE magnitude IS NOT NULL AND location IS NOT NULL AND location <> '' GROUP BY 1, 2"""
+
+DAILY_LOCATION_AVERAGE_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, location, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM quake_events WHERE location IS NOT NULL AND location <> '' GROUP BY 1, 2"""
+
+MONTHLY_AVERAGE_SQL = """
+SELECT CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
+       count(*) AS events, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM quake_events GROUP BY 1, 2"""
+
+EVENT_MAGNITUDE_BANDS_SQL = f"""
+SELECT event_id, event_time, magnitude,
+       CASE WHEN magnitude IS NULL THEN NULL ELSE {_BANDS} END AS mag_range,
+       {_WEEK} AS week
+FROM quake_events"""
+
+STAGE_QUAKE_EVENTS_SQL = """
+SELECT event_id, event_time, magnitude, location,
+       CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month
+FROM quake_events"""
+
+# Jobs whose result depends on sketches or a model have no SQL: their
+# tests check rank and error bounds against exact answers instead.
+SQL_BY_JOB = {
+    "catalog_projection": CATALOG_PROJECTION_SQL,
+    "daily_average": DAILY_AVERAGE_SQL,
+    "daily_average_drop_missing": DAILY_AVERAGE_DROP_MISSING_SQL,
+    "magnitude_histogram": MAGNITUDE_HISTOGRAM_SQL,
+    "magnitude_histogram_custom_edges": MAGNITUDE_HISTOGRAM_CUSTOM_EDGES_SQL,
+    "location_average": LOCATION_AVERAGE_SQL,
+    "location_average_drop_missing": LOCATION_AVERAGE_DROP_MISSING_SQL,
+    "month_daily_average": MONTH_DAILY_AVERAGE_SQL,
+    "month_daily_average_legacy": MONTH_DAILY_AVERAGE_LEGACY_SQL,
+    "month_only_daily_average": MONTH_ONLY_DAILY_AVERAGE_SQL,
+    "all_months_daily_average": ALL_MONTHS_DAILY_AVERAGE_SQL,
+    "weekly_magnitudes": WEEKLY_MAGNITUDES_SQL,
+    "weekly_magnitudes_legacy": WEEKLY_MAGNITUDES_LEGACY_SQL,
+    "weekly_magnitudes_custom_band": WEEKLY_MAGNITUDES_CUSTOM_BAND_SQL,
+    "weekly_magnitude_summary": WEEKLY_MAGNITUDE_SUMMARY_SQL,
+    "daily_event_count": DAILY_EVENT_COUNT_SQL,
+    "location_event_count": LOCATION_EVENT_COUNT_SQL,
+    "location_magnitude_histogram": LOCATION_MAGNITUDE_HISTOGRAM_SQL,
+    "daily_location_average": DAILY_LOCATION_AVERAGE_SQL,
+    "monthly_average": MONTHLY_AVERAGE_SQL,
+    "event_magnitude_bands": EVENT_MAGNITUDE_BANDS_SQL,
+    "stage_quake_events": STAGE_QUAKE_EVENTS_SQL,
+}

@@ -241,3 +241,137 @@ def feed_location_average_unquoted(spark: SparkSession, data_dir: str) -> DataFr
     decoded = feed.decode_lines(feed_lines(spark, data_dir), needs=(feed.MAGNITUDE, feed.LOCATION), quoted=False)
     valid = feed.valid_lines(decoded)
     return analyses.location_average(valid, missing="zero")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over a
+# view ``feed_lines``. The decode is written out field by field.
+
+def _unquote_sql(x: str) -> str:
+    return (
+        f"CASE WHEN starts_with({x}, '\"') THEN "
+        f"replace(regexp_extract({x}, '^\"([^\"]*(?:\"\"[^\"]*)*)', 1), '\"\"', '\"') || "
+        f"regexp_extract({x}, '(?s)^\"[^\"]*(?:\"\"[^\"]*)*\"(.*)\\z', 1) ELSE {x} END"
+    )
+
+
+_TIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_NUMBER_RE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
+_FIELD_RE = r',("[^"]*(?:""[^"]*)*(?:"[^,]*|\z)|[^,]*)'
+
+
+def _decoded_sql(split: str, unquote: bool) -> str:
+    u = _unquote_sql if unquote else (lambda x: x)
+    return f"""
+WITH split AS (
+  SELECT line_id, file_name, line_no, arrived_at, line, {split} AS f FROM feed_lines
+), texts AS (
+  SELECT *, len(f) AS n, {u('f[1]')} AS time_text, trim({u('f[5]')}, ' ') AS mag_text,
+         {u('f[22]')} AS loc_text
+  FROM split
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(time_text, '{_TIME_RE}')
+          AND CAST(regexp_extract(time_text, '{_TIME_RE}', 4) AS INTEGER) < 24
+          AND CAST(regexp_extract(time_text, '{_TIME_RE}', 5) AS INTEGER) < 60
+          AND CAST(regexp_extract(time_text, '{_TIME_RE}', 6) AS INTEGER) < 60
+         THEN try_cast(substr(time_text, 1, 10) || ' ' || substr(time_text, 12, 8)
+                       || substr(regexp_extract(time_text, '{_TIME_RE}', 7), 1, 7) AS TIMESTAMP)
+    END AS event_time,
+    CASE WHEN mag_text = '' OR NOT regexp_matches(mag_text, '{_NUMBER_RE}') THEN NULL
+         WHEN regexp_matches(mag_text, '^[+-]?NaN\\z') THEN CAST('NaN' AS DOUBLE)
+         WHEN regexp_matches(mag_text, '^-Infinity\\z') THEN CAST('-Infinity' AS DOUBLE)
+         WHEN regexp_matches(mag_text, '^[+]?Infinity\\z') THEN CAST('Infinity' AS DOUBLE)
+         ELSE CAST(regexp_replace(mag_text, '[fFdD]\\z', '') AS DOUBLE) END AS magnitude,
+    mag_text <> '' AND NOT regexp_matches(mag_text, '{_NUMBER_RE}') AS bad_magnitude,
+    CASE WHEN loc_text <> '' THEN loc_text END AS location
+  FROM texts
+)
+SELECT *,
+  CASE WHEN n < 5 THEN 'short_row'
+       WHEN {{time_check}} event_time IS NULL THEN 'bad_time'
+       WHEN {{magnitude_check}} bad_magnitude THEN 'bad_magnitude'
+       WHEN {{location_check}} location IS NULL THEN 'missing_location' END AS reject_reason
+FROM parsed"""
+
+
+_QUOTED_SPLIT = f"regexp_extract_all(',' || line, '{_FIELD_RE}', 1)"
+_UNQUOTED_SPLIT = "string_split(regexp_replace(line, ',+\\z', ''), ',')"
+
+
+def _decoded(needs: str = "tml", quoted: bool = True) -> str:
+    sql = _decoded_sql(_QUOTED_SPLIT if quoted else _UNQUOTED_SPLIT, quoted)
+    return (
+        sql.replace("{time_check}", "" if "t" in needs else "FALSE AND")
+        .replace("{magnitude_check}", "" if "m" in needs else "FALSE AND")
+        .replace("{location_check}", "" if "l" in needs else "FALSE AND")
+    )
+
+
+DECODE_FEED_LINES_SQL = f"""
+SELECT line_id, event_time, magnitude, location, reject_reason FROM ({_decoded()})"""
+
+DECODE_FEED_LINES_UNQUOTED_SQL = f"""
+SELECT line_id, event_time, magnitude, location, reject_reason FROM ({_decoded(quoted=False)})"""
+
+FEED_REJECT_COUNTS_SQL = f"""
+SELECT coalesce(reject_reason, 'ok') AS reason, count(*) AS lines FROM ({_decoded()}) GROUP BY 1"""
+
+FEED_FILE_REJECTS_SQL = f"""
+SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines, count(reject_reason) AS rejected,
+       count(*) FILTER (WHERE reject_reason = 'bad_time' AND line_no = 1) AS headers
+FROM ({_decoded()}) GROUP BY 1"""
+
+QUARANTINE_FEED_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, reject_reason, line FROM ({_decoded()}) WHERE reject_reason IS NOT NULL"""
+
+STAGE_FEED_CATALOG_SQL = f"""
+SELECT line_id, event_time, magnitude, location,
+       CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month
+FROM ({_decoded()}) WHERE reject_reason IS NULL"""
+
+FEED_DAILY_AVERAGE_REPORT_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_date, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM ({_decoded('tm')}) WHERE reject_reason IS NULL GROUP BY 1"""
+
+FEED_MAGNITUDE_HISTOGRAM_REPORT_SQL = f"""
+SELECT CASE WHEN magnitude >= 1 AND magnitude < 2 THEN '1-2'
+            WHEN magnitude >= 2 AND magnitude < 3 THEN '2-3'
+            WHEN magnitude >= 3 AND magnitude < 4 THEN '3-4'
+            WHEN magnitude >= 4 AND magnitude < 5 THEN '4-5'
+            WHEN magnitude >= 5 AND magnitude < 6 THEN '5-6'
+            ELSE '0-0' END AS mag_range, count(*) AS total
+FROM ({_decoded('m')}) WHERE reject_reason IS NULL AND magnitude IS NOT NULL GROUP BY 1"""
+
+FEED_LOCATION_AVERAGE_REPORT_SQL = f"""
+SELECT location, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM ({_decoded('ml')}) WHERE reject_reason IS NULL GROUP BY 1"""
+
+FEED_MONTH_DAILY_AVERAGE_REPORT_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_date,
+       avg(CASE WHEN month(event_time) = 1 THEN magnitude ELSE 0 END) AS avg_magnitude
+FROM ({_decoded('tm')})
+WHERE reject_reason IS NULL AND (month(event_time) <> 1 OR magnitude IS NOT NULL) GROUP BY 1"""
+
+FEED_WEEKLY_MAGNITUDES_REPORT_SQL = f"""
+SELECT 'week ' || CAST(CAST(ceil(day(event_time) / 7) AS INTEGER) AS VARCHAR) AS week,
+       coalesce(magnitude, 0) AS magnitude
+FROM ({_decoded('tm')}) WHERE reject_reason IS NULL AND coalesce(magnitude, 0) BETWEEN 0 AND 2"""
+
+FEED_LOCATION_AVERAGE_UNQUOTED_SQL = f"""
+SELECT location, avg(coalesce(magnitude, 0)) AS avg_magnitude
+FROM ({_decoded('ml', quoted=False)}) WHERE reject_reason IS NULL GROUP BY 1"""
+
+SQL_BY_JOB = {
+    "decode_feed_lines": DECODE_FEED_LINES_SQL,
+    "decode_feed_lines_unquoted": DECODE_FEED_LINES_UNQUOTED_SQL,
+    "feed_reject_counts": FEED_REJECT_COUNTS_SQL,
+    "feed_file_rejects": FEED_FILE_REJECTS_SQL,
+    "quarantine_feed_lines": QUARANTINE_FEED_LINES_SQL,
+    "stage_feed_catalog": STAGE_FEED_CATALOG_SQL,
+    "feed_daily_average_report": FEED_DAILY_AVERAGE_REPORT_SQL,
+    "feed_magnitude_histogram_report": FEED_MAGNITUDE_HISTOGRAM_REPORT_SQL,
+    "feed_location_average_report": FEED_LOCATION_AVERAGE_REPORT_SQL,
+    "feed_month_daily_average_report": FEED_MONTH_DAILY_AVERAGE_REPORT_SQL,
+    "feed_weekly_magnitudes_report": FEED_WEEKLY_MAGNITUDES_REPORT_SQL,
+    "feed_location_average_unquoted": FEED_LOCATION_AVERAGE_UNQUOTED_SQL,
+}

@@ -1,8 +1,9 @@
 """Tab-separated reports: ``key<TAB>value`` lines, optionally under a header.
 
-Publishing writes with Spark's CSV writer (tab separator, quoting and
-white-space trimming turned off, LF line ends), so keys such as location
-codes with spaces or a trailing carriage return come out byte for byte.
+Reports without a header go through Spark's text writer, so keys such as
+location codes with spaces or a trailing carriage return come out byte for
+byte. Headed reports (dates or band labels with numbers) use the CSV writer
+with a tab separator, which repeats the header at the top of every file.
 Numbers are written as the JVM prints doubles (``0.0``, ``2.5E-4``, ``NaN``).
 
 Reading goes the other way and tolerates the quirks of merged part files:
@@ -68,13 +69,17 @@ def write_report(
         frame = frame.repartition(1)
     else:
         frame = frame.repartition(partitions, F.col(first))
-    (
-        frame.sortWithinPartitions(first)
-        .write.mode(mode)
-        .options(**_WRITE_OPTIONS)
-        .option("header", bool(header))
-        .csv(path)
-    )
+    frame = frame.sortWithinPartitions(first)
+    if header:
+        # Headed reports carry plain keys (dates, band labels) and numbers;
+        # the CSV writer is what repeats the header at the top of every file.
+        frame.write.mode(mode).options(**_WRITE_OPTIONS).option("header", True).csv(path)
+    else:
+        # The text writer emits every byte as given: keys with spaces or a
+        # trailing carriage return are not quoted or trimmed.
+        frame.select(F.concat_ws("\t", *frame.columns).alias("value")).write.mode(mode).option(
+            "lineSep", "\n"
+        ).text(path)
 
 
 def parse_report_lines(lines: DataFrame, line: str = "line") -> DataFrame:
