@@ -71,16 +71,18 @@ def parse_event_time(text: Column) -> Column:
     """Event time as written, zone suffix ignored, as ``timestamp_ntz``.
 
     Null unless the text is an ISO-8601 date and clock on a real calendar
-    day (hours 0-23, minutes and seconds 0-59). Fractions beyond
-    microseconds are truncated.
+    day (hours 0-23, minutes and seconds 0-59). Once the shape matches, the
+    parts sit at fixed offsets, so one regular expression validates and
+    plain substrings read the numbers. Fractions beyond microseconds are
+    truncated. Pass a column reference: the text is read several times.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
-    fraction = F.substring(F.regexp_extract(text, TIME_PATTERN, 7), 1, 7)
-    seconds = F.concat(F.regexp_extract(text, TIME_PATTERN, 6), fraction).cast("decimal(8,6)")
-    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds)
-    return F.when(text.rlike(TIME_PATTERN) & (part(6) < 60), stamp)
+    fraction = F.regexp_extract(text, r"^.{19}(\.[0-9]{1,6})", 1)
+    seconds = F.concat(F.substring(text, 18, 2), fraction).cast("decimal(8,6)")
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
+    return F.when(text.rlike(TIME_PATTERN) & (part(18, 2) < 60), stamp)
 
 
 def is_number(text: Column) -> Column:
@@ -89,14 +91,14 @@ def is_number(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Double value of already trimmed text; null when it is not a number."""
-    plain = F.regexp_replace(text, r"[fFdD]\z", "")
-    special = F.regexp_extract(text, r"^([+-]?)(NaN|Infinity)\z", 2)
-    sign = F.regexp_extract(text, r"^([+-]?)(NaN|Infinity)\z", 1)
+    """Double value of already trimmed text; null when it is not a number.
+
+    Pass a column reference: the text is read several times.
+    """
     value = (
-        F.when(special == "NaN", F.lit(float("nan")))
-        .when((special == "Infinity") & (sign == "-"), F.lit(float("-inf")))
-        .when(special == "Infinity", F.lit(float("inf")))
-        .otherwise(plain.try_cast("double"))
+        F.when(text.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
+        .when(text == "-Infinity", F.lit(float("-inf")))
+        .when(text.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
+        .otherwise(F.regexp_replace(text, r"[fFdD]\z", "").try_cast("double"))
     )
     return F.when(is_number(text), value)

@@ -80,25 +80,42 @@ def decode_lines(
     """
     needs = _check_needs(needs)
     time_pos, magnitude_pos, location_pos = positions
-    fields = "__fields"
+    fields = F.col("__fields")
     if quoted:
         split = parsing.split_fields(F.col(line))
 
         def value(pos: int) -> Column:
-            return parsing.unquote(parsing.field(F.col(fields), pos))
+            return parsing.unquote(parsing.field(fields, pos))
     else:
         split = parsing.split_fields_unquoted(F.col(line))
 
         def value(pos: int) -> Column:
-            return parsing.field(F.col(fields), pos)
+            return parsing.field(fields, pos)
 
-    time_text = value(time_pos)
-    magnitude_text = F.trim(value(magnitude_pos))
-    location_text = value(location_pos)
+    # Each stage reads the previous one's columns, so every regular
+    # expression runs once per line instead of once per use.
+    time_text, magnitude_text, location_text = F.col("__time"), F.col("__magnitude"), F.col("__location")
+    staged = (
+        lines.withColumn("__fields", split)
+        .withColumns(
+            {
+                "__count": F.size(fields),
+                "__time": value(time_pos),
+                "__magnitude": F.trim(value(magnitude_pos)),
+                "__location": value(location_pos),
+            }
+        )
+        .withColumns(
+            {
+                "event_time": parsing.parse_event_time(time_text),
+                "__number": parsing.is_number(magnitude_text),
+            }
+        )
+    )
 
-    short = F.size(F.col(fields)) < F.lit(MIN_FIELDS)
-    bad_time = parsing.parse_event_time(time_text).isNull()
-    bad_magnitude = magnitude_text.isNotNull() & (magnitude_text != "") & ~parsing.is_number(magnitude_text)
+    short = F.col("__count") < F.lit(MIN_FIELDS)
+    bad_time = F.col("event_time").isNull()
+    bad_magnitude = (magnitude_text != "") & ~F.col("__number")
     missing_location = location_text.isNull() | (location_text == "")
 
     checks = [(short, SHORT_ROW)]
@@ -112,18 +129,13 @@ def decode_lines(
     for cond, label in checks:
         reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
 
-    return (
-        lines.withColumn(fields, split)
-        .withColumns(
-            {
-                "event_time": parsing.parse_event_time(time_text),
-                "magnitude": F.when(magnitude_text != "", parsing.parse_number(magnitude_text)),
-                "location": F.when(location_text != "", location_text),
-                "reject_reason": reason,
-            }
-        )
-        .drop(fields)
-    )
+    return staged.withColumns(
+        {
+            "magnitude": F.when(F.col("__number"), parsing.parse_number(magnitude_text)),
+            "location": F.when(location_text != "", location_text),
+            "reject_reason": reason,
+        }
+    ).drop("__fields", "__count", "__time", "__magnitude", "__location", "__number")
 
 
 def valid_lines(decoded: DataFrame) -> DataFrame:
