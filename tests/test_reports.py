@@ -127,3 +127,44 @@ def test_fail_fast_keeps_previous_report(spark, scratch_dir, sf0001):
     assert sorted(tuple(r) for r in read_report(spark, path, "string", "bigint").collect()) == sorted(
         tuple(r) for r in first
     )
+
+
+def test_compacted_files_have_one_header_and_sorted_keys(spark, odd, scratch_dir):
+    path = os.path.join(scratch_dir, "compacted")
+    report_jobs.compact_reports(spark, odd, path=path)
+    folders = glob.glob(os.path.join(path, "report_name=*"))
+    assert folders
+    for folder in folders:
+        files = part_files(folder)
+        assert len(files) == 1
+        content = lines_of(files[0])
+        kind = os.path.basename(folder).split("=", 1)[1].split("%2F")[0]
+        header = {"range": "Range\tTotal", "daily": "Date\tAverage", "month": "Date\tAverage"}.get(kind)
+        if header:
+            assert content[0] == header and content.count(header) == 1
+            content = content[1:]
+        keys = [line.split("\t")[0] for line in content]
+        assert keys == sorted(keys)
+
+
+def test_staging_twice_gives_the_same_rows(spark, sf0001, scratch_dir):
+    from seismark.plans import catalog_jobs
+
+    path = os.path.join(scratch_dir, "staged")
+    first = catalog_jobs.stage_quake_events(spark, sf0001, path=path).count()
+    second = catalog_jobs.stage_quake_events(spark, sf0001, path=path).count()
+    assert first == second == catalog_jobs.catalog(spark, sf0001).count()
+    assert glob.glob(os.path.join(path, "year=*", "month=*"))
+
+
+def test_raw_text_files_decode_like_the_line_table(spark, scratch_dir):
+    from seismark.sources.feed import decode_lines, read_catalog_text
+    from tests.golden import LINES
+
+    folder = os.path.join(scratch_dir, "inbox")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "feed-1.csv"), "w") as handle:
+        handle.write("\n".join(LINES) + "\n")
+    decoded = decode_lines(read_catalog_text(spark, folder))
+    assert decoded.where("reject_reason IS NULL").count() == len(LINES)
+    assert decoded.select("file_name").distinct().count() == 1
