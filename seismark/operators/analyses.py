@@ -213,3 +213,15 @@ def event_magnitude_bands(catalog: DataFrame, id_column: str = "event_id") -> Da
         magnitude_band(_mag()).alias("mag_range"),
         week_of_month(_time()).alias("week"),
     )
+
+
+def latest_versions(events: DataFrame, key: str = "event_id", version: str = "updated") -> DataFrame:
+    """One row per event: the row with the latest ``version``.
+
+    Rows sharing key and version are copies, so any of them is the answer.
+    ``max_by`` is aggregated map-side first, so an event delivered many
+    times is reduced to one row per task before the shuffle.
+    """
+    others = [c for c in events.columns if c != key]
+    latest = events.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("__row"))
+    return latest.select(key, *[F.col("__row")[c].alias(c) for c in others])

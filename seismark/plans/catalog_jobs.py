@@ -138,6 +138,14 @@ def daily_magnitude_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_forecast(catalog(spark, data_dir))
 
 
+def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest revision of every event, so counts and means can be per event."""
+    events = table(spark, data_dir, CATALOG_TABLE).select(
+        "event_id", "event_time", "magnitude", "location", "updated"
+    )
+    return analyses.latest_versions(events)
+
+
 def stage_catalog(catalog_df: DataFrame, path: str) -> None:
     """Write a catalog as Parquet partitioned by year and month, replacing the old copy.
 
@@ -277,8 +285,13 @@ FROM quake_events"""
 
 # Jobs whose result depends on sketches or a model have no SQL: their
 # tests check rank and error bounds against exact answers instead.
+LATEST_EVENT_VERSIONS_SQL = """
+SELECT event_id, event_time, magnitude, location, updated FROM quake_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC) = 1"""
+
 SQL_BY_JOB = {
     "catalog_projection": CATALOG_PROJECTION_SQL,
+    "latest_event_versions": LATEST_EVENT_VERSIONS_SQL,
     "daily_average": DAILY_AVERAGE_SQL,
     "daily_average_drop_missing": DAILY_AVERAGE_DROP_MISSING_SQL,
     "magnitude_histogram": MAGNITUDE_HISTOGRAM_SQL,
