@@ -1,7 +1,7 @@
 """Policies for unknown (null) magnitudes.
 
 ``zero``  counts an unknown magnitude as 0.0, so it stays in a mean's
-          denominator (the catalog jobs' long-standing behaviour).
+          denominator (the default of the daily, location and weekly analyses).
 ``drop``  leaves such rows out.
 ``fail``  stops the job with an error naming the problem.
 """

@@ -45,7 +45,7 @@ def split_fields_unquoted(line: Column) -> Column:
     """Split at every comma, quotes being ordinary characters.
 
     Empty fields at the end of the line are dropped, as ``String.split`` does
-    in the original jobs, so ``a,b,,`` has two fields.
+    in legacy splitting, so ``a,b,,`` has two fields.
     """
     return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 

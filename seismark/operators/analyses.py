@@ -99,7 +99,7 @@ def month_daily_average(catalog: DataFrame, month: int, missing: str = "drop", l
     """Daily means where only days of ``month`` keep their magnitudes.
 
     Days of other months stay in the result with 0.0. ``legacy`` reproduces
-    the original job: the month is matched by its last digit only and the
+    the legacy behaviour: the month is matched by its last digit only and the
     earliest date of the result is lost.
     """
     means = mean_by(month_contributions(catalog, month, missing, legacy), "event_date", value="contribution")

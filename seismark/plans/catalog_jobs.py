@@ -69,7 +69,7 @@ def month_daily_average(spark: SparkSession, data_dir: str, month: int = 1) -> D
 
 
 def month_daily_average_legacy(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
-    """The chosen-month daily means as the original job computed them."""
+    """The chosen-month daily means in legacy mode (last month digit, earliest date dropped)."""
     return analyses.month_daily_average(catalog(spark, data_dir), month, missing="drop", legacy=True)
 
 
@@ -170,7 +170,7 @@ def stage_quake_events(spark: SparkSession, data_dir: str, path: str | None = No
     return spark.read.parquet(path).select("event_id", "event_time", "magnitude", "location", "year", "month")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over a
+# SQL (DuckDB dialect) stating what the jobs above return, over a
 # view named after each input table. Tests compare the jobs with it.
 
 _BANDS = """CASE WHEN magnitude >= 1 AND magnitude < 2 THEN '1-2'

@@ -243,7 +243,7 @@ def feed_location_average_unquoted(spark: SparkSession, data_dir: str) -> DataFr
     return analyses.location_average(valid, missing="zero")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over a
+# SQL (DuckDB dialect) stating what the jobs above return, over a
 # view ``feed_lines``. The decode is written out field by field.
 
 def _unquote_sql(x: str) -> str:

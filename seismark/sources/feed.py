@@ -75,8 +75,8 @@ def decode_lines(
 
     Every input row is kept, with its other columns. Each field decodes on
     its own and is null where it does not decode. ``quoted=False`` splits at
-    every comma, so a comma inside a quoted place shifts later positions, as
-    the original jobs did.
+    every comma, so a comma inside a quoted place shifts later positions
+    (legacy splitting).
     """
     needs = _check_needs(needs)
     time_pos, magnitude_pos, location_pos = positions

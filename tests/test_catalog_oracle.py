@@ -1,4 +1,4 @@
-"""Catalog jobs against their reference SQL, on a clean and an odd sample."""
+"""Catalog jobs against the SQL that states their results, on a clean and an odd sample."""
 
 from __future__ import annotations
 
