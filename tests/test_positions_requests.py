@@ -48,3 +48,13 @@ def test_parse_requests_cases(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(bodies)], "request_id long, body string")
     got = {r.request_id: (r.mappers, r.reducers, r.month, r.reject_reason) for r in parse_requests(df).collect()}
     assert [got[i] for i in range(len(bodies))] == [want for _, want in bodies]
+
+
+def test_rejected_requests_are_written(spark, sf0001):
+    from seismark.plans import request_jobs
+    from seismark.plans.workspace import output_path
+
+    request_jobs.requested_month_averages(spark, sf0001)
+    rejected = spark.read.parquet(output_path(spark, "rejected", "job_requests"))
+    parsed = request_jobs.parse_job_requests(spark, sf0001)
+    assert rejected.count() == parsed.where("reject_reason IS NOT NULL").count() > 0
