@@ -33,7 +33,8 @@ def with_positions(
 
     ``order`` should make rows unique within a group (add an id column as a
     tie-breaker) for a deterministic result. An empty ``group`` numbers the
-    whole DataFrame.
+    whole DataFrame. The session needs a checkpoint directory
+    (``spark.checkpoint.dir``) on storage every executor can reach.
     """
     group, order = list(group), list(order)
     keys = group + order

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from seismark.plans import catalog_jobs, feed_jobs
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_aggregates_shuffle_once_and_run_in_the_jvm(spark, sf001):
