@@ -92,12 +92,16 @@ def with_neighbour(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     turns = placed.select(F.col("key").alias("neighbour"), after.alias("position")).join(
         placed.select(F.col("key").alias("before"), "n", "position"), "position"
     )
-    texts = docs.select(F.col(key).alias("key"), whole(F.col(text)).alias("text"))
+    # As a struct a key is never null itself, so both joins read one and the same shuffle of the texts.
+    texts = docs.select(F.struct(F.col(key).alias("key")).alias("at"), whole(F.col(text)).alias("text"))
     texts = texts.withColumn("sketch", sketch(F.col("text")))
-    heads = texts.join(turns.select(F.col("neighbour").alias("key"), "before", "n"), "key").select(
-        "before", F.left("text", F.floor(F.col("n") / 3).cast("int")).alias("head"), F.col("sketch").alias("next_sketch")
+    turns = turns.select(F.struct(F.col("neighbour").alias("key")).alias("at"), "before", "n")
+    heads = texts.join(turns, "at").select(
+        F.struct(F.col("before").alias("key")).alias("before"),
+        F.left("text", F.floor(F.col("n") / 3).cast("int")).alias("head"), F.col("sketch").alias("next_sketch")
     )
     one = F.row_number().over(Window.partitionBy("before").orderBy("head"))
     heads = heads.withColumn("__one", one).where("__one = 1").drop("__one")
-    joined = texts.join(heads, F.col("key") == F.col("before"), "left").drop("before")
-    return joined.withColumn("n_chars", F.length("text").cast("long")).withColumnRenamed("key", key)
+    joined = texts.join(heads, F.col("at") == F.col("before"), "left")
+    size = F.length("text").cast("long").alias("n_chars")
+    return joined.select(F.col("at.key").alias(key), "text", "sketch", size, "head", "next_sketch")
