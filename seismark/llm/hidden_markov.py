@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seismark.llm.text import settle, words
@@ -125,7 +125,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
         rows.where("not held_out").select(F.explode(lower_words(F.col("text"))).alias("word")).groupBy("word").count()
     )
     ends = rows.where("not held_out").count()
-    common = counts.orderBy(F.desc("count"), "word").limit(SYMBOLS).collect()
+    common = _most_frequent(counts)
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, kinds = total + ends, kinds + (ends > 0)
     rare_count = total - sum(r["count"] for r in common)
@@ -134,7 +134,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     encoded = settle(encoded.withColumn("row", F.monotonically_increasing_id()))
 
     frequency = np.array([r["count"] for r in common] + [rare_count, ends], dtype=float)
-    model = _train(encoded.where("not held_out").select("symbols"), (frequency + 1) / (frequency + 1).sum())
+    model = _train(encoded.where("not held_out").select("row", "symbols"), ends, (frequency + 1) / (frequency + 1).sum())
 
     # Words without a symbol are looked up among all counts; none of them is frequent enough to be hot.
     asked = encoded.select("row", F.explode("rare").alias("word"))
@@ -156,6 +156,14 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     )
 
 
+def _most_frequent(counts: DataFrame) -> list[Row]:
+    """The words above the lowest count that at most ``SYMBOLS`` words reach."""
+    levels = counts.groupBy("count").agg(F.count("*").alias("words"))
+    reached = levels.withColumn("reached", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    lowest = reached.where(F.col("reached") <= SYMBOLS).agg(F.min("count")).first()[0]
+    return sorted(counts.where(F.col("count") >= lowest).collect()) if lowest else []
+
+
 def _encode(rows: DataFrame, key: str, codes: dict[bytes, int]) -> DataFrame:
     """``symbols`` of each text as 16-bit numbers, and its words without a symbol as ``rare``."""
     other, end = len(codes), len(codes) + 1
@@ -179,10 +187,11 @@ def _decode(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(v.as_py(), dtype="<u2") for v in column]
 
 
-def _train(texts: DataFrame, shares: np.ndarray) -> HiddenMarkov:
-    """Baum-Welch from a random start: on a sample first, then over all texts."""
+def _train(texts: DataFrame, count: int, shares: np.ndarray) -> HiddenMarkov:
+    """Baum-Welch from a random start: on about ``SAMPLE`` texts first, then over all."""
     random = np.random.default_rng(0)
-    sample = [np.frombuffer(r[0], dtype="<u2") for r in texts.orderBy(F.xxhash64("symbols"), "symbols").limit(SAMPLE).collect()]
+    drawn = texts.where(F.pmod(F.xxhash64("row"), F.lit(max(1, count // SAMPLE))) == 0).select("symbols")
+    sample = [np.frombuffer(r[0], dtype="<u2") for r in drawn.collect()]
     sticky = np.eye(STATES) * 50 + 1
     model = _model(np.ones(STATES), sticky, shares[:, None] * random.uniform(0.2, 1.8, (len(shares), STATES)) * 1e4, shares)
     if not sample:
@@ -191,7 +200,7 @@ def _train(texts: DataFrame, shares: np.ndarray) -> HiddenMarkov:
     for _ in range(SAMPLE_PASSES):
         model = _model(*model.expected(*rows), shares)
     for _ in range(PASSES):
-        model = _model(*_expected_over(texts, model), shares)
+        model = _model(*_expected_over(texts.select("symbols"), model), shares)
     return model
 
 
