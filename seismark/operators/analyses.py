@@ -104,8 +104,7 @@ def month_daily_average(catalog: DataFrame, month: int, missing: str = "drop", l
     """
     means = mean_by(month_contributions(catalog, month, missing, legacy), "event_date", value="contribution")
     if legacy:
-        earliest = means.select(F.min("event_date")).scalar()
-        means = means.where(F.col("event_date") > earliest)
+        means = means.orderBy("event_date").offset(1)
     return means
 
 

@@ -37,5 +37,5 @@ def join_bounded(
     if not salt_by:
         return big.join(small, on, how)
     salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("long"))
+    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     return salted_big.join(salted_small, on + ["__salt"], how).drop("__salt")

@@ -53,5 +53,5 @@ def with_positions(
     before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
     joined = join_bounded(ranged, starts.select(*group, "__part", "__first", "__offset"), on=group + ["__part"])
-    position = (F.col("__offset") + F.col("__row") - F.col("__first") + F.lit(1)).cast("int")
+    position = (F.col("__offset") + F.col("__row") - F.col("__first") + F.lit(1))
     return joined.withColumn(name, position).drop("__part", "__row", "__first", "__offset")

@@ -149,13 +149,13 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_catalog(catalog_df: DataFrame, path: str) -> None:
     """Write a catalog as Parquet partitioned by year and month, replacing the old copy.
 
-    Rows are range-partitioned by (year, month, event_time) first: a busy
-    month is split over several tasks, and each task writes few, time-ordered
-    files, so later reads prune by partition and by row-group statistics.
+    Rows are gathered by month, in tasks of about equal size: a busy month is
+    split over several, quiet ones share one, and each file is in time order,
+    so later reads prune by partition and by row-group statistics.
     """
     staged = with_year_month(catalog_df)
     (
-        staged.repartitionByRange("year", "month", "event_time")
+        staged.hint("rebalance", "year", "month")
         .sortWithinPartitions("year", "month", "event_time")
         .write.mode("overwrite")
         .partitionBy("year", "month")
@@ -167,7 +167,8 @@ def stage_quake_events(spark: SparkSession, data_dir: str, path: str | None = No
     """Stage the typed catalog by year and month; return the staged rows."""
     path = path or output_path(spark, "staged", CATALOG_TABLE)
     stage_catalog(catalog(spark, data_dir, keep=("event_id",)), path)
-    return spark.read.parquet(path).select("event_id", "event_time", "magnitude", "location", "year", "month")
+    schema = "event_id string, event_time timestamp_ntz, magnitude double, location string, year int, month int"
+    return spark.read.schema(schema).parquet(path).select("event_id", "event_time", "magnitude", "location", "year", "month")
 
 
 # SQL (DuckDB dialect) stating what the jobs above return, over a

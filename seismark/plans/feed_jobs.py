@@ -16,9 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismark.functions.bands import magnitude_band
-from seismark.functions.missing import fail_when
-from seismark.functions.parsing import field, is_number, parse_number, split_fields
 from seismark.operators import analyses
 from seismark.plans.workspace import ensure_checkpoint_dir, output_path, table
 from seismark.sources import feed
@@ -27,6 +24,8 @@ from seismark.sources.reports import DATE_HEADER, RANGE_HEADER, read_report, wri
 
 FEED_TABLE = "feed_lines"
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reject_reason", "line")
+# Given to the reader, since a catalog without valid lines has no file to tell it.
+STAGED_SCHEMA = "line_id long, event_time timestamp_ntz, magnitude double, location string, year int, month int"
 STAGED_COLUMNS = ("line_id", "event_time", "magnitude", "location", "year", "month")
 
 
@@ -195,7 +194,7 @@ def stage_feed_catalog(
         write_quarantine(decoded, quarantine_path)
         valid = with_year_month(feed.valid_lines(decoded).select("line_id", "event_time", "magnitude", "location"))
         (
-            valid.repartitionByRange("year", "month", "event_time")
+            valid.hint("rebalance", "year", "month")
             .sortWithinPartitions("year", "month", "event_time")
             .write.mode("overwrite")
             .partitionBy("year", "month")
@@ -203,7 +202,7 @@ def stage_feed_catalog(
         )
     finally:
         decoded.unpersist()
-    return spark.read.parquet(path).select(*STAGED_COLUMNS)
+    return spark.read.schema(STAGED_SCHEMA).parquet(path).select(*STAGED_COLUMNS)
 
 
 FAIL_FAST_MESSAGE = "unreadable catalog line (fewer than five fields, or an empty or non-numeric magnitude): line_id "
@@ -212,21 +211,15 @@ FAIL_FAST_MESSAGE = "unreadable catalog line (fewer than five fields, or an empt
 def feed_histogram_fail_fast(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Band counts over raw lines that stop the job on any unreadable magnitude.
 
-    Only field 4 is read. The counts are computed and checkpointed before
+    Lines are decoded as everywhere, but only the magnitude counts. The counts are computed and checkpointed before
     anything is published, so a bad line fails the job with no report
     written and the previous report left in place.
     """
     ensure_checkpoint_dir(spark)
     path = path or output_path(spark, "reports", "feed_histogram_fail_fast")
-    lines = feed_lines(spark, data_dir).select("line_id", "line")
-    fields = split_fields(F.col("line"))
-    text = F.trim(field(fields, 4))
-    bad = (F.size(fields) < 5) | (text == "") | ~is_number(text)
-    message = F.concat(F.lit(FAIL_FAST_MESSAGE), F.col("line_id").cast("string"))
-    checked = lines.withColumn("__text", text).where(fail_when(bad, message))
-    counts = checked.select(magnitude_band(parse_number(F.col("__text"))).alias("mag_range")).groupBy(
-        "mag_range"
-    ).agg(F.count(F.lit(1)).alias("total"))
+    decoded = feed.decode_lines(feed_lines(spark, data_dir).select("line_id", "line"), needs=(feed.MAGNITUDE,))
+    checked = feed.screen_lines(decoded, "fail", also=F.col("magnitude").isNull(), message=FAIL_FAST_MESSAGE)
+    counts = analyses.magnitude_histogram(checked, missing="drop")
     counts = counts.checkpoint(eager=True)
     write_report(counts, path, "mag_range", "total", header=RANGE_HEADER)
     return read_report(spark, path, "string", "bigint").toDF("mag_range", "total")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seismark.functions import parsing
+from seismark.functions.missing import fail_when
 
 TIME = "time"
 MAGNITUDE = "magnitude"
@@ -138,6 +139,26 @@ def decode_lines(
     ).drop("__fields", "__count", "__time", "__magnitude", "__location", "__number")
 
 
+def screen_lines(
+    decoded: DataFrame, malformed: str, also: Column | None = None, message: str = "malformed catalog line: line_id "
+) -> DataFrame:
+    """Treat malformed lines by one of three policies.
+
+    ``flag`` keeps them with their reason, ``drop`` leaves them out, ``fail``
+    stops the job at the first one with ``message`` and its ``line_id``.
+    ``also`` names a further condition that makes a line malformed.
+    """
+    bad = F.col("reject_reason").isNotNull()
+    bad = bad | also if also is not None else bad
+    if malformed == "flag":
+        return decoded
+    if malformed == "drop":
+        return decoded.where(~bad)
+    if malformed == "fail":
+        return decoded.where(fail_when(bad, F.concat(F.lit(message), F.col("line_id").cast("string"))))
+    raise ValueError(f"unknown policy {malformed!r}; choose flag, drop or fail")
+
+
 def valid_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNull())
 

@@ -68,7 +68,8 @@ def write_report(
     if partitions == 1:
         frame = frame.repartition(1)
     else:
-        frame = frame.repartition(partitions, F.col(first))
+        # By range, so that a few keys spread over the files instead of meeting by their hashes.
+        frame = frame.repartitionByRange(partitions, F.col(first))
     frame = frame.sortWithinPartitions(first)
     if header:
         # Headed reports carry plain keys (dates, band labels) and numbers;
@@ -82,21 +83,23 @@ def write_report(
         ).text(path)
 
 
-def parse_report_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+def parse_report_lines(lines: DataFrame, line: str = "line", tabs_in_keys: bool = False) -> DataFrame:
     """Keep data lines and split them into ``key`` and ``value_text``.
 
     A line first loses one trailing carriage return. Empty lines, header
     lines (wherever they occur) and lines without a tab are left out. The key
-    is the text before the first tab, the value the text after it.
+    is the text before the first tab, the value the text after it; with
+    ``tabs_in_keys`` the last tab parts them.
     """
     text = F.col("__text")
+    tab = F.length(text) - F.length(F.substring_index(text, "\t", -1)) if tabs_in_keys else F.instr(text, "\t")
     return (
         lines.withColumn("__text", F.regexp_replace(F.col(line), r"\r\z", ""))
         .where((text != "") & ~text.isin(*HEADER_LINES) & (F.instr(text, "\t") > 0))
         .withColumns(
             {
-                "key": F.substring_index(text, "\t", 1),
-                "value_text": F.substring(text, F.instr(text, "\t") + 1, F.lit(1 << 30)),
+                "key": F.substring(text, F.lit(1), tab - 1),
+                "value_text": F.substr(text, tab + 1),
             }
         )
         .drop("__text")
@@ -130,7 +133,7 @@ def read_report(spark: SparkSession, path: str, key_type: str = "string", value_
     Lines split at LF only, so a carriage return inside a key survives.
     """
     lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    data = parse_report_lines(lines)
+    data = parse_report_lines(lines, tabs_in_keys=True)
     return data.select(
         F.col("key").try_cast(key_type).alias("key") if key_type != "string" else F.col("key"),
         F.col("value_text").try_cast(value_type).alias("value"),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seismark.operators.joins import join_bounded
 from seismark.operators.positions import with_positions
 from seismark.sources.requests import parse_requests
 
@@ -58,3 +60,23 @@ def test_rejected_requests_are_written(spark, sf0001):
     rejected = spark.read.parquet(output_path(spark, "rejected", "job_requests"))
     parsed = request_jobs.parse_job_requests(spark, sf0001)
     assert rejected.count() == parsed.where("reject_reason IS NOT NULL").count() > 0
+
+
+@pytest.mark.parametrize(("max_rows", "salt_by"), [(10, None), (0, None), (0, ["id"])])
+def test_every_branch_of_the_size_checked_join(spark, max_rows, salt_by):
+    big = spark.range(200).withColumn("k", F.col("id") % 3)
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "k long, v string")
+    joined = join_bounded(big, small, ["k"], max_rows=max_rows, salt_by=salt_by)
+    found = sorted((r["id"], r["v"]) for r in joined.collect())
+    assert found == sorted((i, v) for i in range(200) for k, v in ((0, "a"), (1, "b"), (1, "c")) if i % 3 == k)
+
+
+def test_long_numbers_in_requests(spark):
+    """Numbers beyond an int are judged like any other."""
+    bodies = {"4_1_99999999999": "bad_month", "0_99999999999": "bad_count", "99999999999_00000000000001_012": None, "9" * 60 + "_1": None}
+    rows = parse_requests(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert {r["body"]: r["reject_reason"] for r in rows} == bodies
+    assert {(r["mappers"], r["reducers"], r["month"]) for r in rows if r["reject_reason"] is None} == {
+        (2**31 - 1, 1, 12),
+        (2**31 - 1, 1, None),
+    }

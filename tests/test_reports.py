@@ -168,3 +168,31 @@ def test_raw_text_files_decode_like_the_line_table(spark, scratch_dir):
     decoded = decode_lines(read_catalog_text(spark, folder))
     assert decoded.where("reject_reason IS NULL").count() == len(LINES)
     assert decoded.select("file_name").distinct().count() == 1
+
+
+def test_keys_with_tabs_and_few_keys_in_many_files(spark, scratch_dir):
+    rows = [("a\tk", 1.5), ("week 1", 2.0), ("week 2", 3.0), ("week 3", 4.0)]
+    path = os.path.join(scratch_dir, "spread")
+    write_report(spark.createDataFrame(rows, "k string, v double"), path, "k", "v", partitions=4)
+    assert sorted(map(tuple, read_report(spark, path).collect())) == rows
+    assert len([f for f in os.listdir(path) if f.startswith("part-") and os.path.getsize(os.path.join(path, f))]) == 4
+
+
+def test_staging_without_a_valid_line(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, "f", 1, None, "")], "line_id long, file_name string, line_no int, arrived_at timestamp, line string")
+    lines.write.parquet(os.path.join(scratch_dir, "feed_lines.parquet"))
+    staged = feed_jobs.stage_feed_catalog(spark, scratch_dir, f"{scratch_dir}/staged", f"{scratch_dir}/quarantine")
+    assert staged.count() == 0
+
+
+def test_fail_fast_reads_quoted_magnitudes(spark, scratch_dir):
+    schema = "line_id long, file_name string, line_no int, arrived_at timestamp, line string"
+    for name, line, fails in (("quoted", 't,1,2,3,"1.5"', False), ("empty", "t,1,2,3,", True), ("blank", "", True)):
+        folder = os.path.join(scratch_dir, name)
+        spark.createDataFrame([(1, "f", 1, None, line)], schema).write.parquet(f"{folder}/feed_lines.parquet")
+        if fails:
+            with pytest.raises(Exception, match="line_id 1"):
+                feed_jobs.feed_histogram_fail_fast(spark, folder, f"{folder}/report")
+            assert not os.path.exists(f"{folder}/report")
+        else:
+            assert [tuple(r) for r in feed_jobs.feed_histogram_fail_fast(spark, folder, f"{folder}/report").collect()] == [("1-2", 1)]
