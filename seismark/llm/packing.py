@@ -25,13 +25,23 @@ LONGEST = 2048
 #: Characters with the Unicode property White_Space.
 WHITE = "\t-\r \x85\xa0  -     　"
 
+#: Letters and digits after which one of MARKS starts a token of its own.
+LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+MARKS = ".,;:!?#%*$&<>"
+
 
 class ByteTokenizer:
-    """Ids of texts under a byte-level vocabulary that never merges a word with the space after it."""
+    """Ids of texts under a byte-level vocabulary that never merges a word with the space after it.
+
+    A text's ids are those of its words one after the other, and the ids of words
+    seen of late are remembered. Marks after a word are looked up apart from it,
+    which leaves fewer different words.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.parts = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+        word = f"[^{WHITE}{MARKS}]++(?:(?<=[{LETTERS}])(?=[{MARKS}])|[^{WHITE}]*+)"
+        self.parts = re.compile(f"[{WHITE}]*+(?:{word}|[^{WHITE}]++)|[{WHITE}]++")
         self.memo = Memo(self.of_part)
 
     def of_part(self, part: str) -> bytes:

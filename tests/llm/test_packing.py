@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -37,6 +38,18 @@ def test_special_strings_and_spaces():
         assert list(np.frombuffer(own.ids(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_marks():
+    """Invented runs of letters, marks and spaces, looked up in parts, have the ids of the whole text."""
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer, own = Tokenizer.from_str(vocabulary), packing.ByteTokenizer(vocabulary)
+    pieces = ["a", "né", "7", "²", "e\u0301", "'s", "'", ".", ",!", "?", "#%", "*$&", "<", ">", "|", ")", "中", " ", "\n", "<|endoftext|>"]
+    draw = random.Random(5)
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=12))
+        assert list(np.frombuffer(own.ids(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_lengths():
     for total in range(1, 300):
         assert sum(packing.lengths(total, 64)) == total
