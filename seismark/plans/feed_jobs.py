@@ -10,6 +10,7 @@ and the report are written, then released.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -53,22 +54,25 @@ def feed_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.file_rejects(feed.decode_lines(feed_lines(spark, data_dir)))
 
 
+def quarantine_columns(lines: DataFrame) -> list[str]:
+    """Columns of a quarantine; lines from text files have neither an id nor a number."""
+    return [c for c in QUARANTINE_COLUMNS if c in lines.columns or c == "reject_reason"]
+
+
 def _kept_decoded(lines: DataFrame, needs: Iterable[str]) -> DataFrame:
     """Decoded lines, narrowed to what the report and the quarantine read."""
     decoded = feed.decode_lines(lines, needs=needs)
     rejected = F.col("reject_reason").isNotNull()
     return decoded.select(
-        "line_id",
+        *[c for c in ("line_id",) if c in lines.columns],
         *feed.DECODED_COLUMNS,
-        F.when(rejected, F.col("file_name")).alias("file_name"),
-        F.when(rejected, F.col("line_no")).alias("line_no"),
-        F.when(rejected, F.col("line")).alias("line"),
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "line") if c in lines.columns],
     )
 
 
 def write_quarantine(decoded: DataFrame, path: str) -> None:
     """Write every rejected line, unchanged, with its reason; replaces the old quarantine."""
-    feed.rejected_lines(decoded).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
+    feed.rejected_lines(decoded).select(*quarantine_columns(decoded)).write.mode("overwrite").parquet(path)
 
 
 def run_feed_report(
@@ -176,6 +180,53 @@ def feed_weekly_magnitudes_report(spark: SparkSession, data_dir: str) -> DataFra
     return read_report(spark, path).toDF("week", "magnitude")
 
 
+def publish_text_folder(
+    spark: SparkSession, folder: str, reports_path: str, quarantine_path: str, month: int = 1, malformed: str = "drop"
+) -> dict[str, str]:
+    """All five reports from a folder of raw text files; returns the path of each by name.
+
+    The reports ``daily``, ``range``, ``location``, ``month`` and ``weekly``
+    replace those of the same name in ``reports_path``; nothing else there
+    changes. Lines are decoded once. Each report leaves out only lines whose
+    fields it reads are malformed, while the quarantine gets every line with any
+    malformed field. ``malformed="fail"`` stops at such a line before anything is
+    written. A folder without lines gives empty reports.
+    """
+    if malformed not in ("drop", "fail"):
+        raise ValueError(f"unknown policy {malformed!r}; choose drop or fail")
+    # Every report reads the magnitude, so that is judged first, and the other fields after it.
+    reason = F.col("reject_reason")
+    decoded = feed.decode_lines(feed.read_catalog_text(spark, folder), needs=(feed.MAGNITUDE,)).withColumns(
+        {
+            "readable": reason.isNull(),
+            "reject_reason": F.when(reason == feed.SHORT_ROW, reason)
+            .when(F.isnull("event_time"), feed.BAD_TIME)
+            .when(reason.isNotNull(), reason)
+            .when(F.isnull("location"), feed.MISSING_LOCATION),
+        }
+    )
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if malformed == "fail":
+            feed.screen_lines(decoded, "fail", message="malformed catalog line in ", origin="file_name").count()
+        write_quarantine(decoded, quarantine_path)
+        readable = decoded.where("readable")
+        dated, located = readable.where("event_time is not null"), readable.where("location is not null")
+        reports = {
+            "daily": (analyses.daily_average(dated, missing="zero"), DATE_HEADER, 1),
+            "range": (analyses.magnitude_histogram(readable, missing="drop"), RANGE_HEADER, 1),
+            "location": (analyses.location_average(located, missing="zero"), None, 1),
+            "month": (analyses.month_daily_average(dated, month, missing="drop"), DATE_HEADER, 1),
+            "weekly": (analyses.weekly_magnitudes(dated, 0.0, 2.0, missing="zero"), None, WEEKLY_REPORT_FILES),
+        }
+        paths = {name: posixpath.join(reports_path, name) for name in reports}
+        for name, (result, header, files) in reports.items():
+            write_report(result, paths[name], *result.columns, header=header, partitions=files)
+    finally:
+        decoded.unpersist()
+    return paths
+
+
 def quarantine_feed_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every invalid line with its reason to the quarantine; return it."""
     path = path or output_path(spark, "quarantine", "feed_lines")

@@ -140,12 +140,16 @@ def decode_lines(
 
 
 def screen_lines(
-    decoded: DataFrame, malformed: str, also: Column | None = None, message: str = "malformed catalog line: line_id "
+    decoded: DataFrame,
+    malformed: str,
+    also: Column | None = None,
+    message: str = "malformed catalog line: line_id ",
+    origin: str = "line_id",
 ) -> DataFrame:
     """Treat malformed lines by one of three policies.
 
     ``flag`` keeps them with their reason, ``drop`` leaves them out, ``fail``
-    stops the job at the first one with ``message`` and its ``line_id``.
+    stops the job at the first one with ``message`` and its ``origin`` column.
     ``also`` names a further condition that makes a line malformed.
     """
     bad = F.col("reject_reason").isNotNull()
@@ -155,7 +159,7 @@ def screen_lines(
     if malformed == "drop":
         return decoded.where(~bad)
     if malformed == "fail":
-        return decoded.where(fail_when(bad, F.concat(F.lit(message), F.col("line_id").cast("string"))))
+        return decoded.where(fail_when(bad, F.concat(F.lit(message), F.col(origin).cast("string"))))
     raise ValueError(f"unknown policy {malformed!r}; choose flag, drop or fail")
 
 
@@ -189,12 +193,23 @@ def file_rejects(decoded: DataFrame) -> DataFrame:
 
 
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw catalog lines from a text file or a directory of them.
+    """Raw catalog lines from a text file or a folder of them, its subfolders included.
 
-    Returns ``line`` and ``file_name`` (the file each line came from).
+    Returns ``line`` and ``file_name`` (the path of the file each line came
+    from). Lines end at LF, CR or CR LF, none of which is part of the line.
     Header and blank lines are kept; decoding flags them (``bad_time`` and
     ``short_row``) so they can be quarantined instead of silently skipped.
     """
-    return spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name")
-    )
+    return _named_lines(spark.read.option("recursiveFileLookup", "true").text(path))
+
+
+def read_catalog_text_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of ``read_catalog_text`` as a stream of the text files landing in the folder ``path``."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _named_lines(reader.text(path))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
