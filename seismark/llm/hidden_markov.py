@@ -238,7 +238,6 @@ def _forward(encoded: DataFrame, key: str, model: HiddenMarkov, logs: np.ndarray
             common = np.array([logs[t[t != other]].sum() for t in texts], dtype=float)
             made = [size, rare, size - rare - (not end_known), common, model.log10(texts)]
             names = ["row", key, "held_out", "n_tokens", "n_rare", "n_common", "common_log", "forward"]
-            
             kept = [batch.column(name) for name in names[:3]]
             yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, made)], names=names)
 
