@@ -39,7 +39,9 @@ def daily_forecast(
 
     The history of every location runs from the catalog's first event date
     (or ``history_start``) to its last; the forecast days follow the last.
-    Rows with a null or empty location are left out.
+    Rows with a null or empty location are left out. The catalog is read once:
+    its counts per location and day are checkpointed, so the session needs a
+    checkpoint directory (``spark.checkpoint.dir``).
     """
     if horizon < 1 or half_life <= 0:
         raise ValueError("horizon must be at least 1 and half_life positive")
@@ -49,16 +51,14 @@ def daily_forecast(
         event_date(F.col("event_time")).alias("event_date"),
         F.col("magnitude"),
     ).where(F.col("location").isNotNull() & (F.col("location") != ""))
-    last = dated.select(F.max("event_date")).scalar()
-    first = (
-        F.to_date(F.lit(history_start)) if history_start else dated.select(F.min("event_date")).scalar()
-    )
     finite = F.col("magnitude").isNotNull() & ~F.isnan("magnitude") & (F.abs("magnitude") < F.lit(float("inf")))
     per_day = dated.groupBy("location", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(finite, F.lit(1))).alias("known"),
         F.sum(F.when(finite, F.col("magnitude"))).alias("magnitude_sum"),
-    )
+    ).checkpoint()
+    last = per_day.select(F.max("event_date")).scalar()
+    first = F.to_date(F.lit(history_start)) if history_start else per_day.select(F.min("event_date")).scalar()
     age = F.datediff(last, F.col("event_date"))
     weight = F.pow(F.lit(decay), age)
     per_location = per_day.groupBy("location").agg(

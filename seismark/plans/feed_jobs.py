@@ -65,7 +65,8 @@ def _kept_decoded(lines: DataFrame, needs: Iterable[str]) -> DataFrame:
     rejected = F.col("reject_reason").isNotNull()
     return decoded.select(
         *[c for c in ("line_id",) if c in lines.columns],
-        *feed.DECODED_COLUMNS,
+        *["event_time" if field == feed.TIME else field for field in needs],
+        "reject_reason",
         *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "line") if c in lines.columns],
     )
 
@@ -101,7 +102,9 @@ def run_feed_report(
     return report_path, quarantine_path
 
 
-def feed_daily_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_daily_average_report(
+    spark: SparkSession, data_dir: str, path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Daily mean magnitudes from raw lines, published as one dated report."""
     path, _ = run_feed_report(
         spark,
@@ -112,11 +115,15 @@ def feed_daily_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_date",
         "avg_magnitude",
         DATE_HEADER,
+        report_path=path,
+        quarantine_path=quarantine_path,
     )
     return read_report(spark, path, "date").toDF("event_date", "avg_magnitude")
 
 
-def feed_magnitude_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_magnitude_histogram_report(
+    spark: SparkSession, data_dir: str, path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Band counts from raw lines (empty magnitudes left out), one merged report."""
     path, _ = run_feed_report(
         spark,
@@ -127,11 +134,15 @@ def feed_magnitude_histogram_report(spark: SparkSession, data_dir: str) -> DataF
         "mag_range",
         "total",
         RANGE_HEADER,
+        report_path=path,
+        quarantine_path=quarantine_path,
     )
     return read_report(spark, path, "string", "bigint").toDF("mag_range", "total")
 
 
-def feed_location_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_location_average_report(
+    spark: SparkSession, data_dir: str, path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Mean magnitude per byte-exact location code from raw lines, no header."""
     path, _ = run_feed_report(
         spark,
@@ -142,11 +153,15 @@ def feed_location_average_report(spark: SparkSession, data_dir: str) -> DataFram
         "location",
         "avg_magnitude",
         None,
+        report_path=path,
+        quarantine_path=quarantine_path,
     )
     return read_report(spark, path).toDF("location", "avg_magnitude")
 
 
-def feed_month_daily_average_report(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
+def feed_month_daily_average_report(
+    spark: SparkSession, data_dir: str, month: int = 1, path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Chosen-month daily means from raw lines, published as one dated report."""
     path, _ = run_feed_report(
         spark,
@@ -157,6 +172,8 @@ def feed_month_daily_average_report(spark: SparkSession, data_dir: str, month: i
         "event_date",
         "avg_magnitude",
         DATE_HEADER,
+        report_path=path,
+        quarantine_path=quarantine_path,
     )
     return read_report(spark, path, "date").toDF("event_date", "avg_magnitude")
 
@@ -164,7 +181,9 @@ def feed_month_daily_average_report(spark: SparkSession, data_dir: str, month: i
 WEEKLY_REPORT_FILES = 5
 
 
-def feed_weekly_magnitudes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_weekly_magnitudes_report(
+    spark: SparkSession, data_dir: str, path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Low-magnitude listing from raw lines, each week label in one file."""
     path, _ = run_feed_report(
         spark,
@@ -176,6 +195,8 @@ def feed_weekly_magnitudes_report(spark: SparkSession, data_dir: str) -> DataFra
         "magnitude",
         None,
         partitions=WEEKLY_REPORT_FILES,
+        report_path=path,
+        quarantine_path=quarantine_path,
     )
     return read_report(spark, path).toDF("week", "magnitude")
 
