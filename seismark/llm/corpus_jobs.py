@@ -96,22 +96,16 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents and the sequences that hold them."""
-    return packed(table(spark, data_dir, "documents"))
+    """The pieces of all documents and the sequences that hold them, with a checksum in place of the ids."""
+    return packed(table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``pack`` with a checksum in place of the ids, and each piece's place in its sequence."""
+    """``pack`` with each piece's place in its sequence."""
     pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
-    return pieces.select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        F.lit(0).cast("long").alias("offset"),
-    )
+    return pieces.withColumn("offset", F.lit(0).cast("long"))
 
 
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from seismark.plans.workspace import table
 
@@ -21,3 +26,8 @@ def test_run(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 200
     assert packed.where("length > 2048 or offset <> 0").count() == 0
+    assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for row in packed.join(table(spark, sf0001, "documents"), "doc_id").limit(50).collect():
+        ids = tokenizer.encode(row["text"], add_special_tokens=False).ids + [1]
+        assert list(np.frombuffer(row["ids"], "<u4")) == ids[row["start"] : row["start"] + row["length"]]
