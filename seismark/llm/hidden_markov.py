@@ -1,12 +1,12 @@
 """A hidden Markov language model of a corpus too large for one machine.
 
-Words are counted over all training texts. The most frequent ones are symbols
-that the model's states emit; all others are one further symbol and keep their
-own probability by count within it, and the end of a text is the last symbol.
-Baum-Welch training starts on a small sample; then every pass runs over all
-training texts: each partition adds up its expected counts, and their sums make
-the next model. A text is scored by the scaled forward recursion over its whole
-length, which gives its exact probability.
+The model's states emit every word of the training texts, and the end of a text.
+The most frequent words are symbols, whose probabilities every task holds. There
+are too many others for that: their expected counts are added up in buckets of
+words, and each block of texts is handed those of its own words. Baum-Welch
+training starts on a small sample; then every pass runs over all training texts.
+A text is scored by the scaled forward recursion over its whole length, which
+gives its exact probability.
 """
 
 from __future__ import annotations
@@ -17,18 +17,26 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from seismark.llm.text import settle, words
 
-#: Words with a symbol of their own; with the two others they fit 16 bits.
+#: Words whose probabilities every task holds; with the two other symbols they fit 16 bits.
 SYMBOLS = 65_000
 STATES = 8
 #: Training reads texts in stretches of so many symbols; scoring does not cut them.
 STRETCH = 128
 #: Texts of the sample that training starts on, and passes over it and over all texts.
 SAMPLE, SAMPLE_PASSES, PASSES = 500, 15, 2
+#: Tokens from which on a block of texts is full, and other words that are added up in one place.
+BLOCK_TOKENS, BUCKET_WORDS = 4_000_000, 500_000
+#: Parts in which the symbols' expected counts are added up.
+TABLE_PARTS = 64
+#: Other words' expected counts are kept in whole numbers of such parts, far below the one that is added to each.
+FINE = 64
 
 
 @dataclass(frozen=True)
@@ -100,7 +108,7 @@ def _model(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, shares:
 def _stretches(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts cut into rows of equal length, the rest of a row filled with zeros."""
     parts = [(t[i : i + STRETCH], i == 0) for t in texts for i in range(0, len(t), STRETCH)]
-    rows = np.zeros((len(parts), STRETCH), dtype=np.uint16)
+    rows = np.zeros((len(parts), STRETCH), dtype=np.int32)
     for row, (part, _) in zip(rows, parts):
         row[: len(part)] = part
     return rows, np.array([len(p) for p, _ in parts], dtype=np.int64), np.array([b for _, b in parts], dtype=bool)
@@ -131,28 +139,14 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     rare_count = total - sum(r["count"] for r in common)
     rare_kinds = kinds - (ends > 0) - len(common)
     encoded = _encode(rows, key, {r["word"].encode(): i for i, r in enumerate(common)})
-    encoded = settle(encoded.withColumn("row", F.monotonically_increasing_id()))
+    encoded = settle(encoded.withColumn("block", F.monotonically_increasing_id()))
 
     frequency = np.array([r["count"] for r in common] + [rare_count, ends], dtype=float)
-    model = _train(encoded.where("not held_out").select("row", "symbols"), ends, (frequency + 1) / (frequency + 1).sum())
-
-    # Words without a symbol are looked up among all counts; none of them is frequent enough to be hot.
-    asked = encoded.select("row", F.explode("rare").alias("word"))
-    rare = asked.join(counts, "word").groupBy("row").agg(
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_log"), F.count("*").alias("rare_known")
-    )
-    scored = _forward(encoded, key, model, np.log10(frequency + 1), ends > 0).join(rare, "row", "left")
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
+    shares = (frequency + 1) / (frequency + 1).sum()
+    model, texts = _train(encoded, ends, shares, rare_count, rare_count + rare_kinds + 1)
     below = float(np.log10(tokens + kinds + 1))
-    below_rare = float(np.log10(rare_count + rare_kinds + 1))
-    return scored.select(
-        key,
-        "held_out",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_log") + rare_log - F.col("n_tokens") * below).alias("base_score"),
-        (F.col("forward") + rare_log - F.col("n_rare") * below_rare).alias("score"),
+    return _scores(texts, key, model, np.log10(frequency + 1), below, ends > 0).select(
+        key, "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
@@ -165,82 +159,223 @@ def _most_frequent(counts: DataFrame) -> list[Row]:
 
 
 def _encode(rows: DataFrame, key: str, codes: dict[bytes, int]) -> DataFrame:
-    """``symbols`` of each text as 16-bit numbers, and its words without a symbol as ``rare``."""
+    """Blocks of texts: 16-bit ``symbols`` one text after the other.
+
+    ``words`` has the 64-bit hashes of the block's words without a symbol, and
+    ``places`` which of them stands wherever the texts have the symbol for those.
+    """
     other, end = len(codes), len(codes) + 1
+    names = ["held_out", "sizes", "symbols", "words", "places"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held_out, symbols, rare = [], [], [], []
+
+        def block() -> pa.RecordBatch:
+            whole = pa.concat_arrays(keys)
+            listed = pa.ListArray.from_arrays(pa.array([0, len(whole)], pa.int32()), whole)
+            words, places = np.unique(np.array(rare, "<u8"), return_inverse=True)
+            sizes = np.array([len(t) for t in symbols], "<u4")
+            made = [np.array(held_out), sizes, np.concatenate(symbols), words, places.astype("<u4")]
+            blobs = [pa.array([_packed(m)], pa.binary()) for m in made]
+            return pa.RecordBatch.from_arrays([listed, *blobs], names=["keys", *names])
+
+        tokens = 0
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            symbols, rare = [], []
+            keys.append(batch.column(key))
+            held_out += batch.column("held_out").to_pylist()
             for value in batch.column("text"):
                 found = (value.as_py() or "").encode().lower().split()
                 coded = np.array([codes.get(w, other) for w in found] + [end], dtype="<u2")
-                symbols.append(coded.tobytes())
-                rare.append([found[i].decode() for i in np.flatnonzero(coded == other)])
-            columns = [batch.column(key), batch.column("held_out"), pa.array(symbols, pa.binary()), pa.array(rare, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "held_out", "symbols", "rare"])
+                symbols.append(coded)
+                rare += [xxh64_intdigest(found[i]) for i in np.flatnonzero(coded == other)]
+                tokens += len(coded)
+            if tokens >= BLOCK_TOKENS:
+                yield block()
+                keys, held_out, symbols, rare, tokens = [], [], [], [], 0
+        if keys:
+            yield block()
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInArrow(of_batches, f"`{key}` {kind}, held_out boolean, symbols binary, rare array<string>")
+    return rows.mapInArrow(of_batches, f"keys array<{kind}>, " + ", ".join(f"{n} binary" for n in names))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers compressed, first bytes first, which leaves runs of zeros."""
+    return zstandard.compress(values.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: str | type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+@dataclass(frozen=True)
+class Block:
+    """Texts whose words without a symbol are numbered on from the symbols, in the order of their hashes.
+
+    ``counts`` and ``expected`` are those words' counts in all training texts,
+    the latter by state; they are missing before the first pass. ``words`` are
+    the hashes, if the rows have them.
+    """
 
+    number: int
+    keys: pa.Array
+    held_out: np.ndarray
+    texts: list[np.ndarray]
+    words: np.ndarray | None
+    counts: np.ndarray | None
+    expected: np.ndarray | None
 
-def _decode(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(v.as_py(), dtype="<u2") for v in column]
+    def model(self, model: HiddenMarkov, rare: np.ndarray, below: float) -> HiddenMarkov:
+        """``model`` with the probabilities of this block's words.
 
+        ``rare`` has the expected counts of all words without a symbol, by
+        state. Each word, and one never seen, has one count more than expected,
+        spread over the states like all of them.
+        """
+        within = np.ones((len(self.words if self.expected is None else self.expected), len(model.first)))
+        if self.expected is not None:
+            within += self.expected / np.maximum(rare / max(rare.sum(), 1e-9), 1e-9)
+        return HiddenMarkov(model.first, model.next, np.vstack([model.emit, model.emit[-2] * within / below]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], symbols: int, states: int) -> Iterator[Block]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            blob = lambda name, kind: _unpacked(batch.column(name)[row].as_py(), kind)
+            coded = blob("symbols", "<u2").astype(np.int32)
+            coded[coded == symbols - 2] = symbols + blob("places", "<u4").astype(np.int32)
+            words = blob("words", "<u8") if "words" in batch.schema.names else None
+            counts = expected = None
+            if "learned" in batch.schema.names:
+                learned = sorted(batch.column("learned")[row].as_py() or [], key=lambda part: part["bucket"])
+                joined = lambda name: np.concatenate([np.zeros(0, "<u4"), *(_unpacked(part[name], "<u4") for part in learned)])
+                counts, expected = joined("counts"), joined("expected").reshape(-1, states) / FINE
+            texts = np.split(coded, np.cumsum(blob("sizes", "<u4"), dtype=np.int64)[:-1])
+            keys = batch.column("keys")[row].values
+            yield Block(batch.column("block")[row].as_py(), keys, blob("held_out", bool), texts, words, counts, expected)
+
+
+def _sample(encoded: DataFrame, count: int, other: int) -> list[np.ndarray]:
+    """About ``SAMPLE`` of the ``count`` training texts."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, other + 2, STATES):
+            drawn = np.random.default_rng(block.number).random(len(block.texts)) * count < SAMPLE
+            texts = [block.texts[i] for i in np.flatnonzero(drawn & ~block.held_out)]
+            found = [np.where(t > other + 1, other, t).astype("<u2").tobytes() for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["symbols"])
+
+    return [np.frombuffer(r[0], dtype="<u2") for r in encoded.mapInArrow(of_batches, "symbols binary").collect()]
 
-def _train(texts: DataFrame, count: int, shares: np.ndarray) -> HiddenMarkov:
-    """Baum-Welch from a random start: on about ``SAMPLE`` texts first, then over all."""
+
+def _train(
+    encoded: DataFrame, count: int, shares: np.ndarray, rare_count: int, below: int
+) -> tuple[tuple[HiddenMarkov, np.ndarray, float], DataFrame]:
+    """Baum-Welch from a random start: on about ``SAMPLE`` texts first, then over all.
+
+    Returns what ``Block.model`` takes, and the blocks with what was learned of their words.
+    """
     random = np.random.default_rng(0)
-    drawn = texts.where(F.pmod(F.xxhash64("row"), F.lit(max(1, count // SAMPLE))) == 0).select("symbols")
-    sample = [np.frombuffer(r[0], dtype="<u2") for r in drawn.collect()]
+    sample = _sample(encoded, count, len(shares) - 2)
     sticky = np.eye(STATES) * 50 + 1
     model = _model(np.ones(STATES), sticky, shares[:, None] * random.uniform(0.2, 1.8, (len(shares), STATES)) * 1e4, shares)
-    if not sample:
-        return model
-    rows = _stretches(sample)
-    for _ in range(SAMPLE_PASSES):
-        model = _model(*model.expected(*rows), shares)
+    if sample:
+        rows = _stretches(sample)
+        for _ in range(SAMPLE_PASSES):
+            model = _model(*model.expected(*rows), shares)
+    texts, rare = encoded, np.ones(STATES)
     for _ in range(PASSES):
-        model = _model(*_expected_over(texts.select("symbols"), model), shares)
-    return model
+        (first, moves, emissions), learned = _expected_over(texts, (model, rare, below), 1 + rare_count // BUCKET_WORDS)
+        model, rare = _model(first, moves, emissions, shares), emissions[-2]
+        texts = encoded.join(learned, "block", "left")
+    return (model, rare, below), texts
 
 
-def _expected_over(texts: DataFrame, model: HiddenMarkov) -> tuple[np.ndarray, ...]:
-    """Expected counts of all texts: rows of each partition by symbol, summed by Spark."""
-    symbols, states = model.emit.shape
-    sums = [f"s{k}" for k in range(states)]
+def _expected_over(
+    texts: DataFrame, learned: tuple[HiddenMarkov, np.ndarray, float], buckets: int
+) -> tuple[tuple[np.ndarray, ...], DataFrame]:
+    """Expected counts of all training texts.
+
+    Those of symbols and states come as arrays, those of other words as a table
+    that has for each block what holds for its words.
+    """
+    symbols, states = learned[0].emit.shape
+    names = ["bucket", "block", "words", "counts", "expected"]
+    schema = "bucket long, block long, words binary, counts binary, expected binary"
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # After the symbols' rows come those of the states: moves from each, then first states.
         table = np.zeros((symbols + states + 1, states))
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            rows, lengths, begin = _stretches(_decode(batch.column(0)))
+        for block in _blocks(batches, symbols, states):
+            model = block.model(*learned)
+            training = [t for t, out in zip(block.texts, block.held_out) if not out]
+            rows, lengths, begin = _stretches(training)
+            expected = np.zeros((len(model.emit), states))
             for i in range(0, len(rows), 4096):
                 first, moves, emissions = model.expected(rows[i : i + 4096], lengths[i : i + 4096], begin[i : i + 4096])
-                table += np.vstack([emissions, moves, first])
-        used = np.flatnonzero(table.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in table[used].T)], names=["row", *sums])
-
-    counted = texts.mapInArrow(of_partition, "row long, " + ", ".join(f"{s} double" for s in sums))
-    found = counted.groupBy("row").agg(*(F.sum(s).alias(s) for s in sums)).toPandas()
-    table = np.zeros((symbols + states + 1, states))
-    table[found["row"].to_numpy()] = found[sums].to_numpy()
-    return table[-1], table[symbols:-1], table[:symbols]
+                expected += emissions
+                table[symbols:] += np.vstack([moves, first])
+            own = expected[symbols:]
+            table[:symbols] += expected[:symbols]
+            table[symbols - 2] += own.sum(axis=0)
+            seen = np.concatenate([np.zeros(0, np.int32), *training])
+            counts = np.bincount(seen[seen >= symbols] - symbols, minlength=len(own)).astype("<u4")
+            part = np.minimum(block.words / 2.0**64 * buckets, buckets - 1).astype(np.int64)
+            edges = np.searchsorted(part, np.arange(buckets + 1))
+            filled = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            found = block.words, counts, np.rint(own * FINE).astype("<u4")
+            yield batch([(k, block.number, *(_packed(x[s]) for x in found)) for k, s in filled])
+        parts = np.array_split(table.astype("<f4"), TABLE_PARTS)
+        yield batch([(-1 - k, None, b"", b"", _packed(x)) for k, x in enumerate(parts)])
+
+    def of_bucket(rows: pa.Table) -> pa.Table:
+        blobs = lambda name, kind: [_unpacked(x.as_py(), kind) for x in rows[name]]
+        bucket = rows["bucket"][0].as_py()
+        if bucket < 0:
+            total = sum(x.astype(float) for x in blobs("expected", "<f4"))
+            return pa.Table.from_batches([batch([(bucket, None, b"", b"", total.tobytes())])])
+        words, counts = blobs("words", "<u8"), np.concatenate(blobs("counts", "<u4"))
+        distinct, place = np.unique(np.concatenate(words), return_inverse=True)
+        add = lambda values: np.bincount(place, weights=values, minlength=len(distinct)).astype("<u4")[place]
+        expected = np.concatenate(blobs("expected", "<u4")).reshape(-1, states)
+        ends = np.cumsum([len(w) for w in words])[:-1]
+        found = zip(*(np.split(x, ends) for x in (add(counts), np.column_stack([add(e) for e in expected.T]))))
+        return pa.Table.from_batches(
+            [batch([(bucket, b, b"", _packed(c), _packed(e)) for b, (c, e) in zip(rows["block"].to_pylist(), found)])]
+        )
+
+    added = settle(texts.mapInArrow(of_partition, schema).groupBy("bucket").applyInArrow(of_bucket, schema))
+    parts = sorted(added.where("bucket < 0").select("bucket", "expected").collect(), reverse=True)
+    table = np.frombuffer(b"".join(p["expected"] for p in parts), "<f8").reshape(-1, states)
+    if not parts:
+        table = np.zeros((symbols + states + 1, states))
+    of_blocks = added.where("bucket >= 0").groupBy("block")
+    found = of_blocks.agg(F.collect_list(F.struct("bucket", "counts", "expected")).alias("learned"))
+    return (table[-1], table[symbols:-1], table[:symbols]), found
 
 
-def _forward(encoded: DataFrame, key: str, model: HiddenMarkov, logs: np.ndarray, end_known: bool) -> DataFrame:
-    other = len(logs) - 2
+def _scores(
+    texts: DataFrame, key: str, learned: tuple[HiddenMarkov, np.ndarray, float], logs: np.ndarray, below: float, end_known: bool
+) -> DataFrame:
+    """Scores of each text; ``logs`` are those of the symbols' counts and ``below`` that of all tokens."""
+    symbols, states = learned[0].emit.shape
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = _decode(batch.column("symbols"))
-            rare = np.array([np.count_nonzero(t == other) for t in texts], dtype=np.int64)
-            size = np.array([len(t) for t in texts], dtype=np.int64)
-            common = np.array([logs[t[t != other]].sum() for t in texts], dtype=float)
-            made = [size, rare, size - rare - (not end_known), common, model.log10(texts)]
-            names = ["row", key, "held_out", "n_tokens", "n_rare", "n_common", "common_log", "forward"]
-            kept = [batch.column(name) for name in names[:3]]
-            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, made)], names=names)
-
-    kind = encoded.schema[key].dataType.simpleString()
-    schema = f"row long, `{key}` {kind}, held_out boolean, n_tokens long, n_rare long, n_common long, common_log double, forward double"
-    return encoded.select("row", key, "held_out", "symbols").mapInArrow(of_batches, schema)
+        for block in _blocks(batches, symbols, states):
+            all_logs = np.concatenate([logs, np.log10(block.counts + 1.0)])
+            known = np.concatenate([np.ones(symbols - 1, bool), [end_known], block.counts > 0])
+            size = np.array([len(t) for t in block.texts], dtype=np.int64)
+            n_known = np.array([np.count_nonzero(known[t]) for t in block.texts], dtype=np.int64)
+            base = np.array([all_logs[t].sum() for t in block.texts]) - size * below
+            made = [block.held_out, size, n_known, base, block.model(*learned).log10(block.texts)]
+            names = [key, "held_out", "n_tokens", "n_known", "base_score", "score"]
+            yield pa.RecordBatch.from_arrays([block.keys, *map(pa.array, made)], names=names)
+
+    kind = texts.schema["keys"].dataType.elementType.simpleString()
+    schema = f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    return texts.drop("words").mapInArrow(of_batches, schema)

@@ -66,6 +66,23 @@ def test_scores(spark, monkeypatch):
     assert np.mean(gain) > 2
 
 
+def test_states_learn_rare_words(spark, monkeypatch):
+    """Made-up texts of two languages, mostly of words that have no symbol: each state learns its own."""
+    monkeypatch.setattr(hm, "SYMBOLS", 4)
+    monkeypatch.setattr(hm, "BLOCK_TOKENS", 3000)
+    monkeypatch.setattr(hm, "BUCKET_WORDS", 5000)
+    rng = random.Random(4)
+    word = lambda i: f"{'ab'[i % 2]}{rng.choice(['', rng.randint(1, 60), rng.randint(1, 60)])}"
+    rows = [(i, " ".join(word(i) for _ in range(60))) for i in range(600)]
+    scored = hm.score(spark.createDataFrame(rows, "doc_id long, text string"), fold(F.col("doc_id"), 7) == 2)
+    mixed = [(i, " ".join(word(rng.randint(0, 1)) for _ in range(60))) for i in range(600, 700)]
+    both = hm.score(spark.createDataFrame(rows + mixed, "doc_id long, text string"), F.col("doc_id") >= 600)
+    gain = lambda found: np.mean([r["score"] - r["base_score"] for r in found.where("held_out").collect()])
+    # Knowing the language of a word makes each one nearly twice as likely.
+    assert gain(scored) > 0.8 * 60 * np.log10(2)
+    assert gain(both) < 0
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = hm.score(docs, F.lit(True)).collect()
