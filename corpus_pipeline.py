@@ -2,7 +2,8 @@
 
 STAGES names the steps in order. Each takes the session, the documents that the
 step before it kept, and the folder of the tables; ``run`` writes what each
-returns as Parquet to the shared folder and reads it again for the next.
+returns as Parquet to the shared folder and reads it again for the next. The
+sequences are written with one folder for each length.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismark.llm import corpus_jobs, mixing, quality_rules, simhash
+from seismark.llm import corpus_jobs, mixing, packing, quality_rules, simhash
 from seismark.plans.workspace import output_path, table
 
 
@@ -38,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return corpus_jobs.packed(docs)
+    """Packs the documents into training sequences, each task's in the order of their length."""
+    return corpus_jobs.packed(docs).sortWithinPartitions("length")
 
 
 STAGES = [
@@ -56,6 +57,10 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = output_path(spark, "corpus", uuid.uuid4().hex, name.replace(" ", "-"))
-        stage(spark, rows, data_dir).write.parquet(path)
-        rows = spark.read.parquet(path)
+        kept = stage(spark, rows, data_dir)
+        if stage is pack_sequences:
+            packing.write_by_length(kept, path)
+        else:
+            kept.write.parquet(path)
+        rows = spark.read.schema(kept.schema).parquet(path).select(kept.columns)
     return rows

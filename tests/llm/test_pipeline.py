@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -27,6 +28,8 @@ def test_run(spark, sf0001):
     assert packed.count() > 200
     assert packed.where("length > 2048 or offset <> 0").count() == 0
     assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
+    files = packed.select(F.input_file_name().alias("file"), "length").distinct()
+    assert files.count() == files.select("file").distinct().count() > 1
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for row in packed.join(table(spark, sf0001, "documents"), "doc_id").limit(50).collect():
         ids = tokenizer.encode(row["text"], add_special_tokens=False).ids + [1]
