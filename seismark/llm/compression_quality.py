@@ -47,23 +47,27 @@ def fit(
     label: str = "quality",
     rows_per_label: int = 4000,
     longest: int = 200_000,
+    dictionary_blocks: int = 12_000,
 ) -> QualityModel:
     """Learns from at most ``rows_per_label`` texts of each label (1 good, 0 bad).
 
-    The rows are chosen by a hash of their key, and texts of more than
+    The rows are chosen among those in ``docs`` by a hash of their key, and texts of more than
     ``longest`` characters are not learned from, which bounds what reaches the
     driver. Half of the rows build the dictionaries, the others fit the curve.
+    A dictionary is built from fewer than twice ``dictionary_blocks`` blocks of
+    ``BLOCK`` bytes; of more, every second, third or later one is taken.
     Null labels and texts are left out. Without labelled rows every score is
     one half.
     """
+    texts = docs.select(key, F.col(text).alias("text")).where(F.length("text") <= longest)
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label")).dropna()
+    known = known.join(texts.select(key), key, "left_semi")
     order = F.xxhash64(F.col(key).cast("string"))
     chosen = [known.where(F.col("label") == v).orderBy(order, key).limit(rows_per_label) for v in (0, 1)]
-    texts = docs.select(key, F.col(text).alias("text")).where(F.length("text") <= longest)
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), key).select(order.alias("order"), "text", "label").collect()
     rows.sort(key=lambda row: (row["order"], row["text"]))
     seen, unseen = rows[::2], rows[1::2]
-    good, bad = (_dictionary([r["text"] for r in seen if r["label"] == v]) for v in (1, 0))
+    good, bad = (_dictionary([r["text"] for r in seen if r["label"] == v], dictionary_blocks) for v in (1, 0))
     if not unseen:
         return QualityModel(good, bad, (0.0,) * 6)
     weights = _fit_curve(_features([r["text"] for r in unseen], good, bad), np.array([r["label"] for r in unseen]))
@@ -86,9 +90,9 @@ def _blocks(text: str | None) -> list[bytes]:
     return [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)] or [b""]
 
 
-def _dictionary(texts: list[str]) -> bytes:
+def _dictionary(texts: list[str], most: int) -> bytes:
     blocks = [b for t in texts for b in _blocks(t)]
-    blocks = blocks[:: max(1, len(blocks) // 12_000)]
+    blocks = blocks[:: max(1, len(blocks) // most)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:  # too few examples to pick from: they are the dictionary

@@ -25,6 +25,12 @@ def test_held_out_accuracy(spark):
     assert sum((r["score"] >= 0.5) == bool(r["quality"]) for r in unseen) / len(unseen) > 0.95
 
 
+def test_labels_of_other_documents_take_no_place(spark, docs):
+    own = [(i, i % 2) for i in range(60)]
+    learned = lambda rows: quality.fit(docs, spark.createDataFrame(rows, "doc_id long, quality int"), rows_per_label=20)
+    assert learned(own + [(i, i % 2) for i in range(1000, 3000)]) == learned(own)
+
+
 def test_odd_documents(spark, docs, no_docs):
     nothing = quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r["score"] for r in quality.with_scores(docs, nothing).select("score").collect()} == {0.5}
