@@ -190,6 +190,12 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller key."""
-    found = near_duplicates(docs, key, text, shingle, radius)
-    return docs.join(found.where(F.col("component") != F.col(key)).select(key).distinct(), key, "left_anti")
+    """One document of each group of near-duplicates: that with the smallest key.
+
+    A null key comes after all others, and of rows with the same key one stays.
+    """
+    rows = settle(docs.withColumn("__row", F.monotonically_increasing_id()))
+    place = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), F.col(text).alias("text")), "place", "text", shingle, radius)
+    first = found.where(F.col("component.row") == F.col("place.row")).select(F.col("place.row").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))

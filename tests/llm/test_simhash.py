@@ -54,6 +54,13 @@ def test_one_of_each(docs, no_docs):
     assert simhash.one_of_each(no_docs).count() == 0
 
 
+def test_one_of_each_with_repeated_and_null_keys(spark):
+    a, b, c = ("one text of five words", "quite another text than that", "something else again, the third")
+    rows = [(None, a), (1, a), (1, a), (3, a), (None, b), (None, b), (1, c), (1, c)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, a), (1, c), (None, b)]
+
+
 @pytest.mark.parametrize("split", [2048, 40])
 def test_many_near_fingerprints(spark, monkeypatch, split):
     """A dense cloud of fingerprints, in whole buckets and in split ones."""
