@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from seismark.llm import (
     compression_quality,
     hidden_markov,
+    lexical_search,
     license_scan,
     mixing,
     order_minhash,
     packing,
+    personal_data,
     quality_rules,
     simhash,
     token_counts,
@@ -144,6 +146,21 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return hidden_markov.score(table(spark, data_dir, "documents"), fold(F.col("doc_id"), 7) == 2)
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document: how many are well formed, and where all stand."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.fit(docs))
+    known = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    digest = F.sha2(listed("known").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(known, personal_data.KINDS), digest, listed("spans").alias("spans"))
+
+
+def rank_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, which may have leaked into them."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of four fifths of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
