@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seismark.llm.text import settle
+from seismark.llm.text import first_rows, settle
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters in a window, and in what two neighbouring windows share.
@@ -278,7 +278,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", most: int = TE
     order = F.xxhash64(F.col(key).cast("string"))
     telling = docs.select(order.alias("order"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
     stretches = settle(telling.mapInArrow(around, "order long, text string, known boolean"))
-    chosen = [stretches.where(known).orderBy("order", "text").limit(most).collect() for known in ("known", "not known")]
+    chosen = [first_rows(stretches.where(known), "order", most).collect() for known in ("known", "not known")]
     if not chosen[0]:
         return None
     return train(*examples([row["text"] for part in chosen for row in part]))
@@ -351,12 +351,12 @@ def with_spans(docs: DataFrame, model: Tagger | None, text: str = "text") -> Dat
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = find([t.as_py() or "" for t in batch.column("__text")], model)
+            both = find([t.as_py() or "" for t in batch.column("text")], model)
             named = lambda spans: [{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans]
             made = [pa.array([named(found[i]) for found in both], kind) for i in (0, 1)]
-            rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "__text"]
-            yield pa.RecordBatch.from_arrays([*rest, *made], names=[n for n in batch.schema.names if n != "__text"] + ["known", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *made], names=["row", "known", "spans"])
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("known", "spans")]
-    schema = docs.select(*rest).schema.add("known", span).add("spans", span)
-    return docs.select(*rest, F.col(f"`{text}`").alias("__text")).mapInArrow(of_batches, schema)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("known", "spans"))).alias("row")
+    read = docs.select(row, F.col(f"`{text}`").alias("text"))
+    schema = read.select("row").schema.add("known", span).add("spans", span)
+    return read.mapInArrow(of_batches, schema).select("row.*", "known", "spans")

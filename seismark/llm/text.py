@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -41,3 +42,14 @@ def settle(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def first_rows(rows: DataFrame, order: str, most: int) -> DataFrame:
+    """The ``most`` rows with the smallest ``order``, a 64-bit hash, or a few less.
+
+    They are counted first, so that each task sorts and sends hardly more than
+    its part of them.
+    """
+    share = (most + 10 * math.sqrt(most)) / max(rows.count(), 1)
+    likely = rows.where(F.col(order) < int((share - 0.5) * 2**64)) if share < 1 else rows
+    return likely.orderBy(*[order, *(c for c in rows.columns if c != order)]).limit(most)
