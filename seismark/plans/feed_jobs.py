@@ -215,17 +215,7 @@ def publish_text_folder(
     """
     if malformed not in ("drop", "fail"):
         raise ValueError(f"unknown policy {malformed!r}; choose drop or fail")
-    # Every report reads the magnitude, so that is judged first, and the other fields after it.
-    reason = F.col("reject_reason")
-    decoded = feed.decode_lines(feed.read_catalog_text(spark, folder), needs=(feed.MAGNITUDE,)).withColumns(
-        {
-            "readable": reason.isNull(),
-            "reject_reason": F.when(reason == feed.SHORT_ROW, reason)
-            .when(F.isnull("event_time"), feed.BAD_TIME)
-            .when(reason.isNotNull(), reason)
-            .when(F.isnull("location"), feed.MISSING_LOCATION),
-        }
-    )
+    decoded = feed.decode_for_all(feed.read_catalog_text(spark, folder))
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if malformed == "fail":

@@ -139,6 +139,26 @@ def decode_lines(
     ).drop("__fields", "__count", "__time", "__magnitude", "__location", "__number")
 
 
+def decode_for_all(lines: DataFrame) -> DataFrame:
+    """Lines decoded once for reports that read different fields.
+
+    Adds ``readable`` to what ``decode_lines`` adds: whether the line is long
+    enough and its magnitude empty or a number, whatever else is wrong with it.
+    Every report needs that; a report by day or location needs that field too.
+    """
+    # The magnitude is judged first here, since the reason names only the first fault.
+    reason = F.col("reject_reason")
+    return decode_lines(lines, needs=(MAGNITUDE,)).withColumns(
+        {
+            "readable": reason.isNull(),
+            "reject_reason": F.when(reason == SHORT_ROW, reason)
+            .when(F.isnull("event_time"), BAD_TIME)
+            .when(reason.isNotNull(), reason)
+            .when(F.isnull("location"), MISSING_LOCATION),
+        }
+    )
+
+
 def screen_lines(
     decoded: DataFrame,
     malformed: str,

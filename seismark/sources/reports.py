@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismark.sources.publishing import current, publish
+
 # Header lines of the published reports.
 RANGE_HEADER = ("Range", "Total")
 DATE_HEADER = ("Date", "Average")
@@ -51,15 +53,25 @@ def write_report(
     value: str,
     header: Sequence[str] | None = None,
     partitions: int = 1,
-    mode: str = "overwrite",
 ) -> None:
-    """Publish ``key<TAB>value`` lines to ``path``.
+    """Publish ``key<TAB>value`` lines at ``path``, in place of the report that is there.
+
+    Readers find the old report until the new one is complete (see
+    :mod:`seismark.sources.publishing`); ``write_files`` says how it is laid out.
+    """
+    publish(df.sparkSession, path, lambda folder: write_files(df, folder, key, value, header, partitions))
+
+
+def write_files(
+    df: DataFrame, folder: str, key: str, value: str, header: Sequence[str] | None = None, partitions: int = 1
+) -> None:
+    """Write ``key<TAB>value`` lines to a new ``folder``.
 
     With ``partitions=1`` the report is one file sorted by key; use it for
     aggregates, whose size is bounded by their key count. With more
     partitions every key lands in exactly one of at most ``partitions``
     files, sorted within each; a header, if given, starts every non-empty
-    file. ``mode="overwrite"`` replaces the previous report.
+    file.
     """
     if partitions < 1:
         raise ValueError(f"partitions must be at least 1, got {partitions}")
@@ -74,13 +86,11 @@ def write_report(
     if header:
         # Headed reports carry plain keys (dates, band labels) and numbers;
         # the CSV writer is what repeats the header at the top of every file.
-        frame.write.mode(mode).options(**_WRITE_OPTIONS).option("header", True).csv(path)
+        frame.write.options(**_WRITE_OPTIONS).option("header", True).csv(folder)
     else:
         # The text writer emits every byte as given: keys with spaces or a
         # trailing carriage return are not quoted or trimmed.
-        frame.select(F.concat_ws("\t", *frame.columns).alias("value")).write.mode(mode).option(
-            "lineSep", "\n"
-        ).text(path)
+        frame.select(F.concat_ws("\t", *frame.columns).alias("value")).write.option("lineSep", "\n").text(folder)
 
 
 def parse_report_lines(lines: DataFrame, line: str = "line", tabs_in_keys: bool = False) -> DataFrame:
@@ -128,11 +138,11 @@ def read_report_lines(parts: DataFrame) -> DataFrame:
 
 
 def read_report(spark: SparkSession, path: str, key_type: str = "string", value_type: str = "double") -> DataFrame:
-    """Read a published report folder back as typed ``(key, value)`` rows.
+    """The report now published at ``path``, or in that plain folder, as typed ``(key, value)`` rows.
 
     Lines split at LF only, so a carriage return inside a key survives.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    lines = spark.read.option("lineSep", "\n").text(current(spark, path)).withColumnRenamed("value", "line")
     data = parse_report_lines(lines, tabs_in_keys=True)
     return data.select(
         F.col("key").try_cast(key_type).alias("key") if key_type != "string" else F.col("key"),

@@ -6,12 +6,16 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from seismark.plans import feed_jobs, report_jobs, request_jobs
+from seismark.sources.publishing import current
 from seismark.sources.reports import DATE_HEADER, RANGE_HEADER, parse_report_lines, read_report, write_report
 
 
 def part_files(path: str) -> list[str]:
+    """Files with lines in the current version of a report, or in a plain folder."""
+    path = current(SparkSession.getActiveSession(), path)
     return sorted(p for p in glob.glob(os.path.join(path, "part-*")) if os.path.getsize(p) > 0)
 
 
@@ -132,7 +136,7 @@ def test_fail_fast_keeps_previous_report(spark, scratch_dir, sf0001):
 def test_compacted_files_have_one_header_and_sorted_keys(spark, odd, scratch_dir):
     path = os.path.join(scratch_dir, "compacted")
     report_jobs.compact_reports(spark, odd, path=path)
-    folders = glob.glob(os.path.join(path, "report_name=*"))
+    folders = glob.glob(os.path.join(current(spark, path), "report_name=*"))
     assert folders
     for folder in folders:
         files = part_files(folder)
@@ -175,7 +179,7 @@ def test_keys_with_tabs_and_few_keys_in_many_files(spark, scratch_dir):
     path = os.path.join(scratch_dir, "spread")
     write_report(spark.createDataFrame(rows, "k string, v double"), path, "k", "v", partitions=4)
     assert sorted(map(tuple, read_report(spark, path).collect())) == rows
-    assert len([f for f in os.listdir(path) if f.startswith("part-") and os.path.getsize(os.path.join(path, f))]) == 4
+    assert len(part_files(path)) == 4
 
 
 def test_staging_without_a_valid_line(spark, scratch_dir):
