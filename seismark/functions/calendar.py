@@ -45,3 +45,13 @@ def in_month(event_time: Column, month: int, legacy: bool = False) -> Column:
     if not 1 <= month <= 12:
         raise ValueError(f"month must be 1 to 12, got {month}")
     return F.month(event_time) == F.lit(month)
+
+
+def clock_micros(time: Column) -> Column:
+    """Microseconds from 1970 to a zone-free time, by the calendar and the clock alone.
+
+    Casts to a zoned type would add or lose an hour where the session's zone
+    changes to or from summer time.
+    """
+    seconds = F.unix_date(F.to_date(time)).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")

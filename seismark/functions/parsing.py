@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seismark.functions.calendar import clock_micros
+
 # One delimited field, preceded by the comma that starts it. A field that
 # opens with a double quote runs to its closing quote (a doubled quote inside
 # stands for one quote) plus any text up to the next comma; an unterminated
@@ -85,6 +87,17 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN) & (part(18, 2) < 60), stamp)
 
 
+def instant(time: Column, text: Column) -> Column:
+    """The instant of an event time that was read from ``text``, whose zone counts; without one it is UTC.
+
+    Pass column references: both are read several times.
+    """
+    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    ahead = F.when(text.rlike(r"[+-][0-9]{2}:[0-9]{2}\z"), sign * minutes).otherwise(0)
+    return F.timestamp_micros(clock_micros(time) - ahead.cast("long") * 60_000_000)
+
+
 def is_number(text: Column) -> Column:
     """Whether trimmed text is a JVM-readable decimal number, NaN or Infinity."""
     return text.rlike(NUMBER_PATTERN)

@@ -159,9 +159,14 @@ def weekly_magnitudes(
     included and NaN is excluded. A plain scan, filter and projection with
     no shuffle. ``legacy`` reads only the last digit of the day.
     """
-    rows = apply_missing(catalog.select(_time(), _mag()), "magnitude", missing)
+    in_band = _mag().between(F.lit(float(low)), F.lit(float(high)))
+    rows = catalog.select(_time(), _mag())
+    if missing == "fail":
+        rows = apply_missing(rows, "magnitude", missing)
+    # Filtering before missing magnitudes are filled in lets the filter reach the files.
+    rows = rows.where(in_band | _mag().isNull() if missing == "zero" and low <= 0 <= high else in_band)
+    rows = apply_missing(rows, "magnitude", missing)
     week = week_of_month(_time(), legacy)
-    rows = rows.where(_mag().between(F.lit(float(low)), F.lit(float(high))))
     if legacy:
         rows = rows.where(week.isNotNull())
     return rows.select(week.alias("week"), _mag().alias("magnitude"))

@@ -301,7 +301,7 @@ def feed_location_average_unquoted(spark: SparkSession, data_dir: str) -> DataFr
 # SQL (DuckDB dialect) stating what the jobs above return, over a
 # view ``feed_lines``. The decode is written out field by field.
 
-def _unquote_sql(x: str) -> str:
+def unquote_sql(x: str) -> str:
     return (
         f"CASE WHEN starts_with({x}, '\"') THEN "
         f"replace(regexp_extract({x}, '^\"([^\"]*(?:\"\"[^\"]*)*)', 1), '\"\"', '\"') || "
@@ -314,8 +314,18 @@ _NUMBER_RE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[
 _FIELD_RE = r',("[^"]*(?:""[^"]*)*(?:"[^,]*|\z)|[^,]*)'
 
 
+def time_sql(text: str) -> str:
+    """The date and clock that a text holds, as written."""
+    return f"""CASE WHEN regexp_matches({text}, '{_TIME_RE}')
+          AND CAST(regexp_extract({text}, '{_TIME_RE}', 4) AS INTEGER) < 24
+          AND CAST(regexp_extract({text}, '{_TIME_RE}', 5) AS INTEGER) < 60
+          AND CAST(regexp_extract({text}, '{_TIME_RE}', 6) AS INTEGER) < 60
+         THEN try_cast(substr({text}, 1, 10) || ' ' || substr({text}, 12, 8)
+                       || substr(regexp_extract({text}, '{_TIME_RE}', 7), 1, 7) AS TIMESTAMP) END"""
+
+
 def _decoded_sql(split: str, unquote: bool) -> str:
-    u = _unquote_sql if unquote else (lambda x: x)
+    u = unquote_sql if unquote else (lambda x: x)
     return f"""
 WITH split AS (
   SELECT line_id, file_name, line_no, arrived_at, line, {split} AS f FROM feed_lines
@@ -325,13 +335,7 @@ WITH split AS (
   FROM split
 ), parsed AS (
   SELECT *,
-    CASE WHEN regexp_matches(time_text, '{_TIME_RE}')
-          AND CAST(regexp_extract(time_text, '{_TIME_RE}', 4) AS INTEGER) < 24
-          AND CAST(regexp_extract(time_text, '{_TIME_RE}', 5) AS INTEGER) < 60
-          AND CAST(regexp_extract(time_text, '{_TIME_RE}', 6) AS INTEGER) < 60
-         THEN try_cast(substr(time_text, 1, 10) || ' ' || substr(time_text, 12, 8)
-                       || substr(regexp_extract(time_text, '{_TIME_RE}', 7), 1, 7) AS TIMESTAMP)
-    END AS event_time,
+    {time_sql('time_text')} AS event_time,
     CASE WHEN mag_text = '' OR NOT regexp_matches(mag_text, '{_NUMBER_RE}') THEN NULL
          WHEN regexp_matches(mag_text, '^[+-]?NaN\\z') THEN CAST('NaN' AS DOUBLE)
          WHEN regexp_matches(mag_text, '^-Infinity\\z') THEN CAST('-Infinity' AS DOUBLE)
@@ -353,7 +357,7 @@ _QUOTED_SPLIT = f"regexp_extract_all(',' || line, '{_FIELD_RE}', 1)"
 _UNQUOTED_SPLIT = "string_split(regexp_replace(line, ',+\\z', ''), ',')"
 
 
-def _decoded(needs: str = "tml", quoted: bool = True) -> str:
+def decoded_sql(needs: str = "tml", quoted: bool = True) -> str:
     sql = _decoded_sql(_QUOTED_SPLIT if quoted else _UNQUOTED_SPLIT, quoted)
     return (
         sql.replace("{time_check}", "" if "t" in needs else "FALSE AND")
@@ -363,30 +367,30 @@ def _decoded(needs: str = "tml", quoted: bool = True) -> str:
 
 
 DECODE_FEED_LINES_SQL = f"""
-SELECT line_id, event_time, magnitude, location, reject_reason FROM ({_decoded()})"""
+SELECT line_id, event_time, magnitude, location, reject_reason FROM ({decoded_sql()})"""
 
 DECODE_FEED_LINES_UNQUOTED_SQL = f"""
-SELECT line_id, event_time, magnitude, location, reject_reason FROM ({_decoded(quoted=False)})"""
+SELECT line_id, event_time, magnitude, location, reject_reason FROM ({decoded_sql(quoted=False)})"""
 
 FEED_REJECT_COUNTS_SQL = f"""
-SELECT coalesce(reject_reason, 'ok') AS reason, count(*) AS lines FROM ({_decoded()}) GROUP BY 1"""
+SELECT coalesce(reject_reason, 'ok') AS reason, count(*) AS lines FROM ({decoded_sql()}) GROUP BY 1"""
 
 FEED_FILE_REJECTS_SQL = f"""
 SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines, count(reject_reason) AS rejected,
        count(*) FILTER (WHERE reject_reason = 'bad_time' AND line_no = 1) AS headers
-FROM ({_decoded()}) GROUP BY 1"""
+FROM ({decoded_sql()}) GROUP BY 1"""
 
 QUARANTINE_FEED_LINES_SQL = f"""
-SELECT line_id, file_name, line_no, reject_reason, line FROM ({_decoded()}) WHERE reject_reason IS NOT NULL"""
+SELECT line_id, file_name, line_no, reject_reason, line FROM ({decoded_sql()}) WHERE reject_reason IS NOT NULL"""
 
 STAGE_FEED_CATALOG_SQL = f"""
 SELECT line_id, event_time, magnitude, location,
        CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month
-FROM ({_decoded()}) WHERE reject_reason IS NULL"""
+FROM ({decoded_sql()}) WHERE reject_reason IS NULL"""
 
 FEED_DAILY_AVERAGE_REPORT_SQL = f"""
 SELECT CAST(event_time AS DATE) AS event_date, avg(coalesce(magnitude, 0)) AS avg_magnitude
-FROM ({_decoded('tm')}) WHERE reject_reason IS NULL GROUP BY 1"""
+FROM ({decoded_sql('tm')}) WHERE reject_reason IS NULL GROUP BY 1"""
 
 FEED_MAGNITUDE_HISTOGRAM_REPORT_SQL = f"""
 SELECT CASE WHEN magnitude >= 1 AND magnitude < 2 THEN '1-2'
@@ -395,26 +399,26 @@ SELECT CASE WHEN magnitude >= 1 AND magnitude < 2 THEN '1-2'
             WHEN magnitude >= 4 AND magnitude < 5 THEN '4-5'
             WHEN magnitude >= 5 AND magnitude < 6 THEN '5-6'
             ELSE '0-0' END AS mag_range, count(*) AS total
-FROM ({_decoded('m')}) WHERE reject_reason IS NULL AND magnitude IS NOT NULL GROUP BY 1"""
+FROM ({decoded_sql('m')}) WHERE reject_reason IS NULL AND magnitude IS NOT NULL GROUP BY 1"""
 
 FEED_LOCATION_AVERAGE_REPORT_SQL = f"""
 SELECT location, avg(coalesce(magnitude, 0)) AS avg_magnitude
-FROM ({_decoded('ml')}) WHERE reject_reason IS NULL GROUP BY 1"""
+FROM ({decoded_sql('ml')}) WHERE reject_reason IS NULL GROUP BY 1"""
 
 FEED_MONTH_DAILY_AVERAGE_REPORT_SQL = f"""
 SELECT CAST(event_time AS DATE) AS event_date,
        avg(CASE WHEN month(event_time) = 1 THEN magnitude ELSE 0 END) AS avg_magnitude
-FROM ({_decoded('tm')})
+FROM ({decoded_sql('tm')})
 WHERE reject_reason IS NULL AND (month(event_time) <> 1 OR magnitude IS NOT NULL) GROUP BY 1"""
 
 FEED_WEEKLY_MAGNITUDES_REPORT_SQL = f"""
 SELECT 'week ' || CAST(CAST(ceil(day(event_time) / 7) AS INTEGER) AS VARCHAR) AS week,
        coalesce(magnitude, 0) AS magnitude
-FROM ({_decoded('tm')}) WHERE reject_reason IS NULL AND coalesce(magnitude, 0) BETWEEN 0 AND 2"""
+FROM ({decoded_sql('tm')}) WHERE reject_reason IS NULL AND coalesce(magnitude, 0) BETWEEN 0 AND 2"""
 
 FEED_LOCATION_AVERAGE_UNQUOTED_SQL = f"""
 SELECT location, avg(coalesce(magnitude, 0)) AS avg_magnitude
-FROM ({_decoded('ml', quoted=False)}) WHERE reject_reason IS NULL GROUP BY 1"""
+FROM ({decoded_sql('ml', quoted=False)}) WHERE reject_reason IS NULL GROUP BY 1"""
 
 SQL_BY_JOB = {
     "decode_feed_lines": DECODE_FEED_LINES_SQL,

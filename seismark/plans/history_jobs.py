@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seismark.functions.calendar import clock_micros
 from seismark.plans.workspace import table
 
 EARTH_KM = 6371.0
@@ -61,28 +62,57 @@ def _distance_km(a: str, b: str) -> Column:
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * half(turn))))
 
 
+def _with_cells(events: DataFrame, radius_km: float, days: int) -> DataFrame:
+    """Adds ``period``, ``band`` and ``cell``: events within reach of one another are at most one apart in each.
+
+    A band of latitude has as many cells around the globe as leave each as wide
+    as the search reaches there, fewer towards the poles.
+    """
+    second = F.floor(clock_micros(F.col("event_time")) / 1_000_000)
+    band = F.floor(F.col("latitude") / (radius_km / 110.0)).cast("long")
+    placed = events.withColumns({"period": F.floor(second / (days * 86400)), "band": band})
+    return placed.withColumn("cell", _cell(F.col("longitude"), F.col("band"), radius_km))
+
+
+def _cells(band: Column, radius_km: float) -> Column:
+    """Number of cells in a band of latitude."""
+    farthest = F.greatest(F.abs(band - 1), F.abs(band + 2)) * (radius_km / 110.0)
+    reach = 2 * F.asin(F.least(F.lit(1.0), F.sin(F.lit(radius_km / EARTH_KM / 2)) / F.cos(F.radians(farthest))))
+    return F.when(farthest < 89, F.greatest(F.floor(360 / F.degrees(reach)), F.lit(1))).otherwise(1).cast("long")
+
+
+def _cell(longitude: Column, band: Column, radius_km: float) -> Column:
+    cells = _cells(band, radius_km)
+    return F.pmod(F.floor((longitude + 180) / 360 * cells), cells).cast("long")
+
+
+def _around(events: DataFrame, radius_km: float) -> DataFrame:
+    """A row for each cell, of this period and the next, that may hold what follows an event nearby."""
+    rows = events.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    rows = rows.withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)))
+    cells, own = _cells(F.col("band"), radius_km), F.col("cell")
+    near = F.array(*(F.pmod(own + step, cells) for step in (-1, 0, 1)))
+    rows = rows.withColumn("cell", _cell(F.col("m_longitude"), F.col("band"), radius_km))
+    return rows.withColumn("cell", F.explode(F.array_distinct(near)))
+
+
 def aftershock_counts(
     spark: SparkSession, data_dir: str, strong: float = 5.0, radius_km: float = 100.0, days: int = 30
 ) -> DataFrame:
     """Weaker earthquakes that followed each strong one nearby.
 
-    Events are joined by period and by band of latitude, each as wide as the
-    search reaches, so that an event meets only those of its own and the
-    adjoining bands.
+    Events are joined by period and cell, each as long and wide as the search
+    reaches, so that an event meets only those of its own and the adjoining ones.
     """
     events = _earthquakes(spark, data_dir).drop("event_type", "location")
-    second = F.unix_seconds(F.col("event_time").cast("timestamp"))
-    band = F.floor(F.col("latitude") / (radius_km / 110.0)).cast("long")
-    placed = events.withColumns({"period": F.floor(second / (days * 86400)), "band": band})
-    named = lambda df, side: df.select(*(F.col(c).alias(f"{side}_{c}") for c in events.columns), "period", "band")
+    placed = _with_cells(events, radius_km, days)
+    named = lambda df, side: df.select(*(F.col(c).alias(f"{side}_{c}") for c in events.columns), "period", "band", "cell")
     mains = placed.where(F.col("magnitude") >= strong)
-    near = named(mains, "m")
-    near = near.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    near = near.withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)))
-    followed = near.join(named(placed, "a"), ["period", "band"]).where(
+    near = _around(named(mains, "m"), radius_km)
+    later = clock_micros(F.col("a_event_time")) - clock_micros(F.col("m_event_time"))
+    followed = near.join(named(placed, "a"), ["period", "band", "cell"]).where(
         (F.col("a_magnitude") < F.col("m_magnitude"))
-        & (F.col("a_event_time") > F.col("m_event_time"))
-        & (F.col("a_event_time") <= F.col("m_event_time") + F.expr(f"interval {days * 24} hours"))
+        & later.between(1, days * 86_400_000_000)
         & (_distance_km("m", "a") <= radius_km)
     )
     counted = followed.groupBy(F.col("m_event_id").alias("event_id")).agg(
@@ -102,7 +132,7 @@ def location_recurrence(spark: SparkSession, data_dir: str, lowest: float = 2.0,
     found = quakes.where(F.col("magnitude") >= lowest).groupBy("location").agg(
         F.count("*").alias("events"), F.avg("magnitude").alias("mean"), F.max("magnitude").alias("largest")
     )
-    micros = F.unix_micros(F.col("event_time").cast("timestamp"))
+    micros = clock_micros(F.col("event_time"))
     years = table(spark, data_dir, "quake_events").select((F.max(micros) - F.min(micros)) / 1e6 / 86400 / 365.25).scalar()
     slope = F.when(F.col("largest") > lowest, F.log10(F.lit(2.718281828459045)) / (F.col("mean") - lowest))
     yearly = F.when(F.col("years") > 0, F.col("events") / F.col("years"))

@@ -20,7 +20,7 @@ decides what it means.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +71,12 @@ def decode_lines(
     needs: Iterable[str] = ALL_FIELDS,
     quoted: bool = True,
     positions: tuple[int, int, int] = CATALOG_POSITIONS,
+    also: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add ``event_time``, ``magnitude``, ``location`` and ``reject_reason``.
 
+    ``also`` names further columns for the text of the fields at these positions.
+
     Every input row is kept, with its other columns. Each field decodes on
     its own and is null where it does not decode. ``quoted=False`` splits at
     every comma, so a comma inside a quoted place shifts later positions
@@ -104,6 +107,7 @@ def decode_lines(
                 "__time": value(time_pos),
                 "__magnitude": F.trim(value(magnitude_pos)),
                 "__location": value(location_pos),
+                **{name: value(position) for name, position in (also or {}).items()},
             }
         )
         .withColumns(
@@ -159,6 +163,17 @@ def decode_for_all(lines: DataFrame) -> DataFrame:
     )
 
 
+def keep_lines(decoded: DataFrame, condition: Column) -> DataFrame:
+    """``decoded.where(condition)``, evaluated on the decoded columns.
+
+    Spark moves an ordinary filter below the decoding and spells out there what
+    each column stands for. For a condition on several of them that is more code
+    than it can compile.
+    """
+    once = F.explode(F.array_repeat(F.lit(True), F.coalesce(condition, F.lit(False)).cast("int")))
+    return decoded.withColumn("__kept", once).drop("__kept")
+
+
 def screen_lines(
     decoded: DataFrame,
     malformed: str,

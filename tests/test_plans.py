@@ -43,3 +43,10 @@ def test_location_filter_reaches_the_scan(spark, sf001):
 def test_feed_decode_stays_in_the_jvm(spark, sf001):
     text = plan(feed_jobs.feed_reject_counts(spark, sf001))
     assert "EvalPython" not in text and "ReadSchema: struct<line:string>" in text
+
+
+def test_weekly_band_reaches_the_scan(spark, sf001):
+    text = plan(catalog_jobs.weekly_magnitudes(spark, sf001))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(magnitude,0.0),LessThanOrEqual(magnitude,2.0)),IsNull(magnitude))]" in text
+    text = plan(catalog_jobs.weekly_magnitudes_custom_band(spark, sf001))
+    assert "GreaterThanOrEqual(magnitude" in text.split("PushedFilters:")[1]
