@@ -21,6 +21,7 @@ from seismark.operators import analyses
 from seismark.plans.workspace import ensure_checkpoint_dir, output_path, table
 from seismark.sources import feed
 from seismark.sources.catalog import with_year_month
+from seismark.sources.publishing import current, publish
 from seismark.sources.reports import DATE_HEADER, RANGE_HEADER, read_report, write_report
 
 FEED_TABLE = "feed_lines"
@@ -210,17 +211,17 @@ def publish_text_folder(
     replace those of the same name in ``reports_path``; nothing else there
     changes. Lines are decoded once. Each report leaves out only lines whose
     fields it reads are malformed, while the quarantine gets every line with any
-    malformed field. ``malformed="fail"`` stops at such a line before anything is
+    malformed field, with its file and line number. ``malformed="fail"`` stops at such a line before anything is
     written. A folder without lines gives empty reports.
     """
     if malformed not in ("drop", "fail"):
         raise ValueError(f"unknown policy {malformed!r}; choose drop or fail")
-    decoded = feed.decode_for_all(feed.read_catalog_text(spark, folder))
+    decoded = _kept_text(feed.decode_for_all(feed.read_catalog_text(spark, folder, places=True)))
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if malformed == "fail":
             feed.screen_lines(decoded, "fail", message="malformed catalog line in ", origin="file_name").count()
-        write_quarantine(decoded, quarantine_path)
+        feed.number_rejected_lines(decoded).write.mode("overwrite").parquet(quarantine_path)
         readable = decoded.where("readable")
         dated, located = readable.where("event_time is not null"), readable.where("location is not null")
         reports = {
@@ -238,6 +239,22 @@ def publish_text_folder(
     return paths
 
 
+def _kept_text(decoded: DataFrame) -> DataFrame:
+    """Decoded lines of text files with the raw text of rejected ones only."""
+    return decoded.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+
+
+def quarantine_text_folder(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write every invalid line of a folder of text files, with its file, number and reason, to ``path``; return them.
+
+    Replaces the quarantine that is there. A folder without lines gives an empty one.
+    """
+    decoded = _kept_text(feed.decode_lines(feed.read_catalog_text(spark, folder, places=True)))
+    numbered = feed.number_rejected_lines(decoded.select("file_name", "block", "row", "reject_reason", "line"))
+    publish(spark, path, numbered.write.parquet)
+    return spark.read.schema(numbered.schema).parquet(current(spark, path))
+
+
 def quarantine_feed_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every invalid line with its reason to the quarantine; return it."""
     path = path or output_path(spark, "quarantine", "feed_lines")

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,15 +227,20 @@ def file_rejects(decoded: DataFrame) -> DataFrame:
     )
 
 
-def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog_text(spark: SparkSession, path: str, places: bool = False) -> DataFrame:
     """Raw catalog lines from a text file or a folder of them, its subfolders included.
 
     Returns ``line`` and ``file_name`` (the path of the file each line came
     from). Lines end at LF, CR or CR LF, none of which is part of the line.
     Header and blank lines are kept; decoding flags them (``bad_time`` and
     ``short_row``) so they can be quarantined instead of silently skipped.
+    ``places`` adds ``block`` and ``row``, from which ``number_rejected_lines``
+    tells where in its file a line stands.
     """
-    return _named_lines(spark.read.option("recursiveFileLookup", "true").text(path))
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    if not places:
+        return _named_lines(text)
+    return _named_lines(text, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
 
 
 def read_catalog_text_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -246,5 +251,25 @@ def read_catalog_text_stream(spark: SparkSession, path: str, files_per_batch: in
     return _named_lines(reader.text(path))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
+    return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"), *more)
+
+
+def number_rejected_lines(decoded: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``reject_reason`` and ``line`` of the rejected lines of text files.
+
+    Spark reads a large file in blocks, each by another task. Lines are counted
+    in each block; the counts of the blocks before it say at which number a block
+    begins. ``decoded`` must hold all lines, from ``read_catalog_text`` with
+    ``places``, for the counts to be right. Only rejected lines are moved.
+    """
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.struct("row", "reject_reason", "line"))
+    blocks = decoded.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.min("row").alias("first"), F.collect_list(rejected).alias("rejected")
+    )
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One small row for each block is put in order; the rejected lines are joined to it.
+    counts = blocks.select("file_name", "block", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before"))
+    placed = blocks.select("file_name", "block", "first", F.explode("rejected").alias("r")).join(counts, ["file_name", "block"])
+    number = F.col("before") + F.col("r.row") - F.col("first") + 1
+    return placed.select("file_name", number.alias("line_no"), "r.reject_reason", "r.line")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from seismark.plans.feed_jobs import publish_text_folder
+from seismark.plans.feed_jobs import publish_text_folder, quarantine_text_folder
 from seismark.sources.feed import read_catalog_text_stream
 from seismark.sources.reports import read_report
 from seismark.streaming.refresh import stage_stream
@@ -47,9 +47,9 @@ def test_reports_from_a_text_folder(spark, scratch_dir):
         "weekly": [("week 1", 1.0), ("week 1", 2.0), ("week 2", 0.0)],
     }
     rejected = spark.read.parquet(aside)
-    assert rejected.columns == ["file_name", "reject_reason", "line"]
-    assert sorted((os.path.basename(r.file_name), r.reject_reason) for r in rejected.collect()) == [
-        ("a.csv", "bad_time"), ("b.csv", "bad_magnitude"), ("b.csv", "missing_location"), ("b.csv", "short_row"),
+    assert rejected.columns == ["file_name", "line_no", "reject_reason", "line"]
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.reject_reason) for r in rejected.collect()) == [
+        ("a.csv", 3, "bad_time"), ("b.csv", 2, "bad_magnitude"), ("b.csv", 3, "missing_location"), ("b.csv", 4, "short_row"),
     ]
     assert os.path.exists(os.path.join(out, "other/kept.csv"))
 
@@ -66,3 +66,23 @@ def test_text_stream_stages_each_line_once(spark, scratch_dir):
         ("a.csv", 1.0, "ak", 1), ("a.csv", 2.0, "ci", 1), ("b.csv", 0.0, "ak", 2),
     ]
     assert spark.read.parquet(aside).count() == 4
+
+
+@pytest.mark.parametrize("block", ["100b", "1kb", "128mb"])
+def test_line_numbers_do_not_depend_on_blocks(spark, scratch_dir, block):
+    """Made-up files of good lines with a few rejected ones; a small block is read by a task of its own."""
+    inbox, aside = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "aside")
+    expected = []
+    for name, count, end in (("long.csv", 300, "\n"), ("windows.csv", 80, "\r\n"), ("short.csv", 2, "\n"), ("none.csv", 0, "\n")):
+        bad = {i: ("" if i % 2 else f"line {i}") for i in range(1, count + 1) if i % 37 == 1}
+        _write(inbox, name, [bad.get(i, FIRST[0]) for i in range(1, count + 1)], end)
+        expected += [(name, i, "short_row", text) for i, text in bad.items()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    spark.conf.set("spark.sql.files.openCostInBytes", "10b")
+    try:
+        for _ in range(2):  # a second run replaces the first
+            rows = quarantine_text_folder(spark, inbox, aside).collect()
+            assert sorted((os.path.basename(r[0]), *r[1:]) for r in rows) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
