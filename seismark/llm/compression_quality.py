@@ -16,9 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismark.llm.text import first_rows
+
 #: Texts are compressed in blocks of so many bytes, so that a long text can't
 #: become its own dictionary.
 BLOCK = 2048
@@ -46,28 +48,27 @@ def fit(
     text: str = "text",
     label: str = "quality",
     rows_per_label: int = 4000,
-    longest: int = 200_000,
-    dictionary_blocks: int = 12_000,
+    characters: int = 20_000,
 ) -> QualityModel:
     """Learns from at most ``rows_per_label`` texts of each label (1 good, 0 bad).
 
-    The rows are chosen among those in ``docs`` by a hash of their key, and texts of more than
-    ``longest`` characters are not learned from, which bounds what reaches the
-    driver. Half of the rows build the dictionaries, the others fit the curve.
-    A dictionary is built from fewer than twice ``dictionary_blocks`` blocks of
-    ``BLOCK`` bytes; of more, every second, third or later one is taken.
-    Null labels and texts are left out. Without labelled rows every score is
-    one half.
+    The rows are chosen among those in ``docs`` by a hash of their key. Of a text
+    with more than ``characters`` ten stretches are read that lie evenly over its
+    whole length, so what reaches the driver is bounded. Half of the rows build
+    the dictionaries, the others fit the curve. Null labels and texts are left
+    out. Without labelled rows every score is one half.
     """
-    texts = docs.select(key, F.col(text).alias("text")).where(F.length("text") <= longest)
+    texts = docs.select(key, _stretches(F.col(text), characters).alias("text")).where("text is not null")
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label")).dropna()
     known = known.join(texts.select(key), key, "left_semi")
-    order = F.xxhash64(F.col(key).cast("string"))
-    chosen = [known.where(F.col("label") == v).orderBy(order, key).limit(rows_per_label) for v in (0, 1)]
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), key).select(order.alias("order"), "text", "label").collect()
+    known = known.withColumn("order", F.xxhash64(F.col(key).cast("string")))
+    chosen = [first_rows(known.where(F.col("label") == v), "order", rows_per_label) for v in (0, 1)]
+    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), key).select("order", "text", "label")
+    # A key that several texts have can bring in more of them.
+    rows = found.limit(2 * rows_per_label).collect()
     rows.sort(key=lambda row: (row["order"], row["text"]))
     seen, unseen = rows[::2], rows[1::2]
-    good, bad = (_dictionary([r["text"] for r in seen if r["label"] == v], dictionary_blocks) for v in (1, 0))
+    good, bad = (_dictionary([r["text"] for r in seen if r["label"] == v]) for v in (1, 0))
     if not unseen:
         return QualityModel(good, bad, (0.0,) * 6)
     weights = _fit_curve(_features([r["text"] for r in unseen], good, bad), np.array([r["label"] for r in unseen]))
@@ -85,14 +86,21 @@ def with_scores(docs: DataFrame, model: QualityModel, text: str = "text", to: st
     return docs.withColumn(to, score(F.col(text)))
 
 
+def _stretches(text: Column, characters: int, count: int = 10) -> Column:
+    """The text, or of a longer one ``count`` stretches from its start to its end."""
+    length = characters // count
+    start = lambda i: F.floor((F.length(text) - length) * i / (count - 1)).cast("int") + 1
+    parts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.substr(text, start(i), F.lit(length)))
+    return F.when(F.length(text) <= characters, text).otherwise(F.array_join(parts, ""))
+
+
 def _blocks(text: str | None) -> list[bytes]:
     data = (text or "").encode()
     return [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)] or [b""]
 
 
-def _dictionary(texts: list[str], most: int) -> bytes:
+def _dictionary(texts: list[str]) -> bytes:
     blocks = [b for t in texts for b in _blocks(t)]
-    blocks = blocks[:: max(1, len(blocks) // most)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:  # too few examples to pick from: they are the dictionary

@@ -27,8 +27,8 @@ from seismark.llm.text import settle, words
 #: Words whose probabilities every task holds; with the two other symbols they fit 16 bits.
 SYMBOLS = 65_000
 STATES = 8
-#: Training reads texts in stretches of so many symbols; scoring does not cut them.
-STRETCH = 128
+#: Tokens of texts that training runs through side by side; a longer text runs by itself.
+TOGETHER = 500_000
 #: Texts of the sample that training starts on, and passes over it and over all texts.
 SAMPLE, SAMPLE_PASSES, PASSES = 500, 15, 2
 #: Tokens from which on a block of texts is full, and other words that are added up in one place.
@@ -65,55 +65,55 @@ class HiddenMarkov:
             result[part] = total
         return result
 
-    def expected(self, stretches: np.ndarray, lengths: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected first states, moves and emissions over rows of symbols.
-
-        Rows are ``lengths`` long; those that ``begin`` a text start from its
-        first state, the others from any state alike.
-        """
-        rows, states = len(stretches), len(self.first)
-        start = np.where(begin[:, None], self.first, 1 / states)
-        inside = np.arange(stretches.shape[1])[None, :] < lengths[:, None]
-        forward = np.empty((stretches.shape[1], rows, states), dtype=np.float32)
-        scales = np.ones((stretches.shape[1], rows), dtype=np.float32)
-        emitted = self.emit.astype(np.float32)[stretches.T]
-        state, step = start.astype(np.float32), self.next.astype(np.float32)
-        for t in range(stretches.shape[1]):
-            state = (state @ step if t else state) * emitted[t]
-            scales[t] = state.sum(axis=1)
-            state = state / scales[t][:, None]
-            forward[t] = state
-        back = np.ones((rows, states), dtype=np.float32)
-        moves = np.zeros((states, states))
-        for t in reversed(range(stretches.shape[1])):
-            present = inside[:, t]
-            forward[t] = np.where(present[:, None], forward[t] * back, 0)  # now the share of each state
+    def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Expected first states, moves and emissions over whole sequences of symbols."""
+        states = len(self.first)
+        first, moves, emissions = np.zeros(states), np.zeros((states, states)), np.zeros((len(self.emit), states))
+        ordered = sorted((t for t in texts if len(t)), key=len, reverse=True)
+        ends = np.cumsum([len(t) for t in ordered]) // TOGETHER
+        for part in np.split(np.arange(len(ordered)), np.flatnonzero(np.diff(ends)) + 1):
+            if len(part):
+                for total, found in zip((first, moves, emissions), self._expected([ordered[i] for i in part])):
+                    total += found
+        return first, moves, emissions
+
+    def _expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The same for a few texts, the longest first, which are held place by place."""
+        lengths = np.array([len(t) for t in texts])
+        going = len(texts) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
+        edges = np.concatenate([[0], np.cumsum(going)])
+        begins, joined = np.cumsum(lengths) - lengths, np.concatenate(texts)
+        symbols = np.concatenate([joined[begins[:n] + t] for t, n in enumerate(going)])
+        emitted, step = self.emit.astype(np.float32)[symbols], self.next.astype(np.float32)
+        forward, scales = np.empty_like(emitted), np.empty((len(symbols), 1), np.float32)
+        state = np.tile(self.first.astype(np.float32), (len(texts), 1))
+        for t, n in enumerate(going):
+            here = slice(edges[t], edges[t + 1])
+            state = (state[:n] @ step if t else state) * emitted[here]
+            scales[here] = state.sum(axis=1, keepdims=True)
+            state = state / scales[here]
+            forward[here] = state
+        moves, back = np.zeros_like(self.next), np.ones((0, len(self.first)), np.float32)
+        for t in reversed(range(len(going))):
+            here, n = slice(edges[t], edges[t + 1]), going[t]
+            back = np.concatenate([back, np.ones((n - len(back), back.shape[1]), np.float32)])  # texts that end here
+            forward[here] *= back  # now the share of each state
             if t:
-                onward = np.where(present[:, None], emitted[t] * back / scales[t][:, None], 0)
-                moves += forward[t - 1].T @ onward
-                back = np.where(present[:, None], onward @ step.T, 1)
-        symbols, shares = stretches.T.ravel(), forward.reshape(-1, states)
-        emissions = [np.bincount(symbols, weights=share, minlength=len(self.emit)) for share in shares.T]
-        return forward[0][begin].sum(axis=0), moves * self.next, np.column_stack(emissions)
+                onward = emitted[here] * back / scales[here]
+                moves += forward[edges[t - 1] : edges[t - 1] + n].T @ onward
+                back = onward @ step.T
+        emissions = [np.bincount(symbols, weights=share, minlength=len(self.emit)) for share in forward.T]
+        return forward[: going[0]].sum(axis=0), moves * self.next, np.column_stack(emissions)
 
 
-def _model(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, shares: np.ndarray) -> HiddenMarkov:
-    """The model that expected counts give, each state's emissions drawn a little towards those of all."""
-    emit = emissions + 50 * shares[:, None]
+def _model(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray, added: np.ndarray) -> HiddenMarkov:
+    """The model that expected counts give, after ``added`` was put on each symbol's in every state."""
+    emit = emissions + added
     return HiddenMarkov(
         (first + 1) / (first + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0)
     )
 
 
-def _stretches(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts cut into rows of equal length, the rest of a row filled with zeros."""
-    parts = [(t[i : i + STRETCH], i == 0) for t in texts for i in range(0, len(t), STRETCH)]
-    rows = np.zeros((len(parts), STRETCH), dtype=np.int32)
-    for row, (part, _) in zip(rows, parts):
-        row[: len(part)] = part
-    return rows, np.array([len(p) for p, _ in parts], dtype=np.int64), np.array([b for _, b in parts], dtype=bool)
-
-
 def lower_words(text: Column) -> Column:
     """Words between ASCII white space with A to Z in lower case."""
     return words(F.translate(text, ascii_uppercase, ascii_lowercase))
@@ -143,7 +143,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     frequency = np.array([r["count"] for r in common] + [rare_count, ends], dtype=float)
     shares = (frequency + 1) / (frequency + 1).sum()
-    model, texts = _train(encoded, ends, shares, rare_count, rare_count + rare_kinds + 1)
+    model, texts = _train(encoded, ends, shares, rare_count, rare_kinds)
     below = float(np.log10(tokens + kinds + 1))
     return _scores(texts, key, model, np.log10(frequency + 1), below, ends > 0).select(
         key, "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
@@ -226,17 +226,26 @@ class Block:
     counts: np.ndarray | None
     expected: np.ndarray | None
 
-    def model(self, model: HiddenMarkov, rare: np.ndarray, below: float) -> HiddenMarkov:
-        """``model`` with the probabilities of this block's words.
+    def model(self, learned: Learned) -> HiddenMarkov:
+        """The model with the probabilities of this block's words."""
+        count = len(self.words if self.expected is None else self.expected)
+        own = learned.one + (np.zeros((count, 1)) if self.expected is None else self.expected)
+        model = learned.model
+        return HiddenMarkov(model.first, model.next, np.vstack([model.emit, model.emit[-2] * own / learned.others]))
+
+
+@dataclass(frozen=True)
+class Learned:
+    """A model of the symbols, and what the words without one need.
+
+    Every word, with a symbol or not, has one count more than expected, and so
+    has a word never seen. That ``one`` is spread over the states like all tokens;
+    ``others`` are all counts of the words without a symbol, by state.
+    """
 
-        ``rare`` has the expected counts of all words without a symbol, by
-        state. Each word, and one never seen, has one count more than expected,
-        spread over the states like all of them.
-        """
-        within = np.ones((len(self.words if self.expected is None else self.expected), len(model.first)))
-        if self.expected is not None:
-            within += self.expected / np.maximum(rare / max(rare.sum(), 1e-9), 1e-9)
-        return HiddenMarkov(model.first, model.next, np.vstack([model.emit, model.emit[-2] * within / below]))
+    model: HiddenMarkov
+    one: np.ndarray
+    others: np.ndarray
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], symbols: int, states: int) -> Iterator[Block]:
@@ -249,7 +258,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], symbols: int, states: int) -> Ite
             counts = expected = None
             if "learned" in batch.schema.names:
                 learned = sorted(batch.column("learned")[row].as_py() or [], key=lambda part: part["bucket"])
-                joined = lambda name: np.concatenate([np.zeros(0, "<u4"), *(_unpacked(part[name], "<u4") for part in learned)])
+                joined = lambda name: np.concatenate([np.zeros(0, "<u8"), *(_unpacked(part[name], "<u8") for part in learned)])
                 counts, expected = joined("counts"), joined("expected").reshape(-1, states) / FINE
             texts = np.split(coded, np.cumsum(blob("sizes", "<u4"), dtype=np.int64)[:-1])
             keys = batch.column("keys")[row].values
@@ -270,37 +279,39 @@ def _sample(encoded: DataFrame, count: int, other: int) -> list[np.ndarray]:
 
 
 def _train(
-    encoded: DataFrame, count: int, shares: np.ndarray, rare_count: int, below: int
-) -> tuple[tuple[HiddenMarkov, np.ndarray, float], DataFrame]:
+    encoded: DataFrame, count: int, shares: np.ndarray, rare_count: int, rare_kinds: int
+) -> tuple[Learned, DataFrame]:
     """Baum-Welch from a random start: on about ``SAMPLE`` texts first, then over all.
 
-    Returns what ``Block.model`` takes, and the blocks with what was learned of their words.
+    Returns the model, and the blocks with what was learned of their words.
     """
     random = np.random.default_rng(0)
     sample = _sample(encoded, count, len(shares) - 2)
-    sticky = np.eye(STATES) * 50 + 1
-    model = _model(np.ones(STATES), sticky, shares[:, None] * random.uniform(0.2, 1.8, (len(shares), STATES)) * 1e4, shares)
-    if sample:
-        rows = _stretches(sample)
-        for _ in range(SAMPLE_PASSES):
-            model = _model(*model.expected(*rows), shares)
-    texts, rare = encoded, np.ones(STATES)
+    # The start takes its few counts together with the shares of all texts.
+    start, sticky = 50 * shares[:, None], np.eye(STATES) * 50 + 1
+    model = _model(np.ones(STATES), sticky, shares[:, None] * random.uniform(0.2, 1.8, (len(shares), STATES)) * 1e4, start)
+    for _ in range(SAMPLE_PASSES if sample else 0):
+        model = _model(*model.expected(sample), start)
+    words = np.ones((len(shares), 1))  # that a symbol stands for
+    words[-2] = rare_kinds + 1
+    texts, learned = encoded, Learned(model, np.full(STATES, 1 / STATES), words[-2] / STATES)
     for _ in range(PASSES):
-        (first, moves, emissions), learned = _expected_over(texts, (model, rare, below), 1 + rare_count // BUCKET_WORDS)
-        model, rare = _model(first, moves, emissions, shares), emissions[-2]
-        texts = encoded.join(learned, "block", "left")
-    return (model, rare, below), texts
+        (first, moves, emissions), found = _expected_over(texts, learned, 1 + rare_count // BUCKET_WORDS)
+        one = (emissions.sum(axis=0) + 1) / (emissions.sum() + STATES)
+        learned = Learned(_model(first, moves, emissions, words * one), one, emissions[-2] + words[-2] * one)
+        texts = encoded.join(found, "block", "left")
+    return learned, texts
 
 
 def _expected_over(
-    texts: DataFrame, learned: tuple[HiddenMarkov, np.ndarray, float], buckets: int
+    texts: DataFrame, learned: Learned, buckets: int
 ) -> tuple[tuple[np.ndarray, ...], DataFrame]:
     """Expected counts of all training texts.
 
     Those of symbols and states come as arrays, those of other words as a table
     that has for each block what holds for its words.
     """
-    symbols, states = learned[0].emit.shape
+    symbols, states = learned.model.emit.shape
     names = ["bucket", "block", "words", "counts", "expected"]
     schema = "bucket long, block long, words binary, counts binary, expected binary"
 
@@ -312,23 +323,19 @@ def _expected_over(
         # After the symbols' rows come those of the states: moves from each, then first states.
         table = np.zeros((symbols + states + 1, states))
         for block in _blocks(batches, symbols, states):
-            model = block.model(*learned)
+            model = block.model(learned)
             training = [t for t, out in zip(block.texts, block.held_out) if not out]
-            rows, lengths, begin = _stretches(training)
-            expected = np.zeros((len(model.emit), states))
-            for i in range(0, len(rows), 4096):
-                first, moves, emissions = model.expected(rows[i : i + 4096], lengths[i : i + 4096], begin[i : i + 4096])
-                expected += emissions
-                table[symbols:] += np.vstack([moves, first])
+            first, moves, expected = model.expected(training)
+            table[symbols:] += np.vstack([moves, first])
             own = expected[symbols:]
             table[:symbols] += expected[:symbols]
             table[symbols - 2] += own.sum(axis=0)
             seen = np.concatenate([np.zeros(0, np.int32), *training])
-            counts = np.bincount(seen[seen >= symbols] - symbols, minlength=len(own)).astype("<u4")
+            counts = np.bincount(seen[seen >= symbols] - symbols, minlength=len(own)).astype("<u8")
             part = np.minimum(block.words / 2.0**64 * buckets, buckets - 1).astype(np.int64)
             edges = np.searchsorted(part, np.arange(buckets + 1))
             filled = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-            found = block.words, counts, np.rint(own * FINE).astype("<u4")
+            found = block.words, counts, np.rint(own * FINE).astype("<u8")
             yield batch([(k, block.number, *(_packed(x[s]) for x in found)) for k, s in filled])
         parts = np.array_split(table.astype("<f4"), TABLE_PARTS)
         yield batch([(-1 - k, None, b"", b"", _packed(x)) for k, x in enumerate(parts)])
@@ -339,10 +346,10 @@ def _expected_over(
         if bucket < 0:
             total = sum(x.astype(float) for x in blobs("expected", "<f4"))
             return pa.Table.from_batches([batch([(bucket, None, b"", b"", total.tobytes())])])
-        words, counts = blobs("words", "<u8"), np.concatenate(blobs("counts", "<u4"))
+        words, counts = blobs("words", "<u8"), np.concatenate(blobs("counts", "<u8"))
         distinct, place = np.unique(np.concatenate(words), return_inverse=True)
-        add = lambda values: np.bincount(place, weights=values, minlength=len(distinct)).astype("<u4")[place]
-        expected = np.concatenate(blobs("expected", "<u4")).reshape(-1, states)
+        add = lambda values: np.bincount(place, weights=values, minlength=len(distinct)).astype("<u8")[place]
+        expected = np.concatenate(blobs("expected", "<u8")).reshape(-1, states)
         ends = np.cumsum([len(w) for w in words])[:-1]
         found = zip(*(np.split(x, ends) for x in (add(counts), np.column_stack([add(e) for e in expected.T]))))
         return pa.Table.from_batches(
@@ -360,10 +367,10 @@ def _expected_over(
 
 
 def _scores(
-    texts: DataFrame, key: str, learned: tuple[HiddenMarkov, np.ndarray, float], logs: np.ndarray, below: float, end_known: bool
+    texts: DataFrame, key: str, learned: Learned, logs: np.ndarray, below: float, end_known: bool
 ) -> DataFrame:
     """Scores of each text; ``logs`` are those of the symbols' counts and ``below`` that of all tokens."""
-    symbols, states = learned[0].emit.shape
+    symbols, states = learned.model.emit.shape
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, symbols, states):
@@ -372,7 +379,7 @@ def _scores(
             size = np.array([len(t) for t in block.texts], dtype=np.int64)
             n_known = np.array([np.count_nonzero(known[t]) for t in block.texts], dtype=np.int64)
             base = np.array([all_logs[t].sum() for t in block.texts]) - size * below
-            made = [block.held_out, size, n_known, base, block.model(*learned).log10(block.texts)]
+            made = [block.held_out, size, n_known, base, block.model(learned).log10(block.texts)]
             names = [key, "held_out", "n_tokens", "n_known", "base_score", "score"]
             yield pa.RecordBatch.from_arrays([block.keys, *map(pa.array, made)], names=names)
 

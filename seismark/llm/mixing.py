@@ -3,10 +3,12 @@
 Every source gets a share of the mix by its weight, in words, but no more than
 a given multiple of its own size. A source that is wanted ``r`` times over
 gives ``floor(r)`` whole copies of each of its documents, and the rest is drawn
-by Pareto order sampling: each document gets a random number between 0 and 1,
-its odds are divided by the odds of being included, and the documents with the
-smallest quotients are taken until the source has its target. The random
-numbers are hashes of the document keys, so every run takes the same documents.
+by Pareto order sampling. Each document has a chance of its own to be included,
+in proportion to its size; the longest ones, whose chance would pass 1, are
+certain and taken first. All others get a random number between 0 and 1, its odds
+are divided by the odds of being included, and the documents with the smallest
+quotients are taken until the source has its target. The random numbers are
+hashes of the documents, so every run takes the same ones.
 """
 
 from __future__ import annotations
@@ -27,27 +29,41 @@ SEED = 17
 
 @dataclass(frozen=True)
 class Mix:
-    """``sizes`` has ``key``, ``source`` and ``size`` of every document; ``plan`` one row for each source."""
+    """``sizes`` has ``key``, ``source``, ``size`` and ``lot`` of every document; ``plan`` one row for each source."""
 
     sizes: DataFrame
     plan: DataFrame
     key: str
+    text: str
+    seed: int
 
     def taken(self) -> DataFrame:
         """``key``, ``size``, ``source_size``, ``target`` and ``copies`` of every document."""
         return _with_plan(self.sizes, "source", self.plan).select(
-            self.key, "size", F.col("__mix.size").alias("source_size"), "__mix.target", self._copies().alias("copies")
+            self.key, "size", F.col("__mix.size").alias("source_size"), "__mix.target", _copies("size", "lot").alias("copies")
         )
 
     def draw(self, docs: DataFrame, source: str = "source") -> DataFrame:
         """The documents of the mix, a document taken twice as two rows, with their columns as they came."""
-        copied = F.explode(F.array_repeat(F.lit(1), self._copies())).alias("__copy")
-        return _with_plan(docs, source, self.plan).select(*(F.col(f"`{c}`") for c in docs.columns), copied).drop("__copy")
+        measured = docs.withColumns({"__size": _size(self.text), "__lot": _lot(self.key, self.text, self.seed)})
+        copied = F.explode(F.array_repeat(F.lit(1), _copies("__size", "__lot"))).alias("__copy")
+        return _with_plan(measured, source, self.plan).select(*(F.col(f"`{c}`") for c in docs.columns), copied).drop("__copy")
 
-    def _copies(self) -> Column:
-        mix, rank = F.col("__mix"), _rank(self.key, F.col("__mix.chance"))
-        sampled = (rank < mix["last_rank"]) | ((rank == mix["last_rank"]) & (F.col(self.key) <= mix["last_key"]))
-        return (mix["copies"] + F.when((mix["chance"] > 0) & sampled, 1).otherwise(0)).cast("int")
+
+def _size(text: str) -> Column:
+    return F.size(words(F.col(f"`{text}`"))).cast("long")
+
+
+def _lot(key: str, text: str, seed: int) -> Column:
+    """A document's random number between 0 and 1."""
+    return (F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+
+
+def _copies(size: str, lot: str) -> Column:
+    mix = F.col("__mix")
+    certain = F.col(size) > mix["sampled_to"]
+    sampled = (F.col(size) > 0) & (_rank(F.col(lot), mix["slope"] * F.col(size)) <= mix["last_rank"])
+    return (mix["copies"] + F.when(certain | sampled, 1).otherwise(0)).cast("int")
 
 
 def plan_mix(
@@ -58,21 +74,23 @@ def plan_mix(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    seed: int = SEED,
 ) -> Mix:
     """Plans a mix of ``share`` times all words of ``docs``.
 
     ``weights`` repeat over the sources in the order of their code points, null
     last; null is a source like any other. No source is taken more than
-    ``most`` times over. A null text has no words. Rows that repeat a key are
-    taken alike. Sources without words get nothing, and so does an empty table.
+    ``most`` times over. A null text has no words. Null and repeated keys are
+    keys like any other; rows that repeat both key and text are taken alike.
+    Sources without words get nothing, and so does an empty table.
     """
-    size = F.size(words(F.col(text))).cast("long")
-    sizes = settle(docs.select(key, F.col(source).alias("source"), size.alias("size")))
+    lot = _lot(key, text, seed).alias("lot")
+    sizes = settle(docs.select(key, F.col(source).alias("source"), _size(text).alias("size"), lot))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.get(F.array(*(F.lit(float(w)) for w in weights)), F.pmod(place, F.lit(len(weights))))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("size")).withColumn("weight", weight)
     wanted = settle(with_targets(sources, share, most))
-    return Mix(sizes, settle(_with_cuts(sizes, wanted, key)), key)
+    return Mix(sizes, settle(_with_cuts(sizes, wanted)), key, text, seed)
 
 
 def with_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
@@ -98,11 +116,11 @@ def with_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return leveled.withColumn("target", target).drop("__place", "__level")
 
 
-def _rank(key: str, chance: Column) -> Column:
+def _rank(lot: Column, chance: Column) -> Column:
     """A document's place in the order of sampling: the quotient q of its odds, as q / (1 + q)."""
-    u = (F.pmod(F.xxhash64(F.lit(SEED), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = (u / (1 - u)) / (chance / (1 - chance))
-    return F.when(chance > 0, odds / (1 + odds)).otherwise(1.0)
+    # The same as odds / (1 + odds), without a division by nothing where a chance is 0 or 1.
+    against, towards = lot * (1 - chance), (1 - lot) * chance
+    return against / (against + towards)
 
 
 def _with_plan(rows: DataFrame, source: str, plan: DataFrame) -> DataFrame:
@@ -113,38 +131,60 @@ def _with_plan(rows: DataFrame, source: str, plan: DataFrame) -> DataFrame:
     return rows.join(right, F.col(source).eqNullSafe(F.col("__source")), "left").drop("__source")
 
 
-def _with_cuts(sizes: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def _with_chances(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with how likely documents are to be included.
+
+    Those with more than ``sampled_to`` words are certain. The chance of the
+    others is ``slope`` times their words, so that the words expected of all are
+    those that are ``missing``. Of every source, only the different sizes are put
+    in order.
+    """
+    by_size = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+    by_size = _with_plan(by_size, "source", plan)
+    falling = Window.partitionBy("source").orderBy(F.desc("size"))
+    size = F.col("size").cast("double")
+    certain = F.coalesce(F.sum(F.col("n") * size).over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    squares = F.sum(F.col("n") * size * size).over(falling.rowsBetween(0, Window.unboundedFollowing))
+    sloped = by_size.withColumn("certain", certain).withColumn("slope", (F.col("__mix.missing") - F.col("certain")) / squares)
+    # The longest that is not certain sets the chances of itself and all shorter ones.
+    first = F.max(F.when(F.col("slope") * size <= 1, F.struct("size", "slope", "certain"))).alias("first")
+    found = settle(sloped.groupBy("source").agg(first).select("source", "first.*"))
+    return _with_plan(plan, "source", found).select(
+        *plan.columns,
+        F.coalesce("__mix.size", F.lit(0)).alias("sampled_to"),
+        F.coalesce("__mix.slope", F.lit(0.0)).alias("slope"),
+        (F.col("missing") - F.coalesce("__mix.certain", F.lit(0.0))).alias("to_sample"),
+    )
+
+
+def _with_cuts(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` with how its sampling goes, for each source.
 
-    ``copies`` are what every document gives, ``chance`` is that of one more;
-    the documents up to ``last_rank`` and, among its equals, ``last_key`` give
-    it. Words are added up in slices of the ranking first, so that only the
-    slice in which a target is met is put in order in one place.
+    ``copies`` are what every document gives; the certain ones and those up to
+    ``last_rank`` give one more. Words are added up in slices of the ranking
+    first, so that only the slice in which a target is met is put in order in
+    one place.
     """
     ratio = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)
-    plan = wanted.withColumn("copies", F.floor(ratio)).withColumn("chance", ratio - F.floor(ratio))
-    plan = plan.withColumn("missing", F.col("target") - F.col("copies") * F.col("size"))
-    ranked = _with_plan(sizes, "source", plan).select(
-        "source", F.col(key).alias("key"), "size", _rank(key, F.col("__mix.chance")).alias("rank"), "__mix.missing"
-    )
-    sliced = ranked.withColumn("slice", F.floor(F.col("rank") * SLICES))
-    slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    plan = wanted.withColumn("copies", F.floor(ratio))
+    plan = settle(_with_chances(sizes, plan.withColumn("missing", F.col("target") - F.col("copies") * F.col("size"))))
+    sampled = _with_plan(sizes.where("size > 0"), "source", plan).where(F.col("size") <= F.col("__mix.sampled_to"))
+    rank = _rank(F.col("lot"), F.col("__mix.slope") * F.col("size"))
+    sliced = sampled.select("source", "size", rank.alias("rank"), "__mix.to_sample").withColumn("slice", F.floor(F.col("rank") * SLICES))
+    slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("to_sample").alias("to_sample"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     taken = F.coalesce(F.sum("words").over(earlier), F.lit(0))
-    met = slices.withColumn("taken", taken).where("taken < missing and taken + words >= missing")
+    met = slices.withColumn("taken", taken).where("taken < to_sample and taken + words >= to_sample")
     met = settle(met.select("source", "slice", "taken"))
-    so_far = Window.partitionBy("source").orderBy("rank", "key").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
     close = _with_plan(sliced, "source", met).where(F.col("slice") == F.col("__mix.slice"))
     close = close.withColumn("sum", F.col("__mix.taken") + F.sum("size").over(so_far))
     # The last document is taken if that brings the sum nearer to the target.
-    nearest = close.where(F.col("sum") - F.col("size") / 2 <= F.col("missing"))
-    last = nearest.groupBy("source").agg(F.max(F.struct("rank", "key")).alias("last"))
-    # Where no document of the slice is taken, the sampling ends at its start.
+    last = close.where(F.col("sum") - F.col("size") / 2 <= F.col("to_sample")).groupBy("source").agg(F.max("rank").alias("last"))
+    # Where no document of the slice is taken, the sampling ends before it.
     ends = met.join(last, met["source"].eqNullSafe(last["source"]), "left").select(
-        met["source"], F.coalesce("last.rank", F.col("slice") / float(SLICES)).alias("rank"), "last.key"
+        met["source"], F.coalesce("last", F.col("slice") / float(SLICES) - 1e-12).alias("last")
     )
     return _with_plan(plan, "source", ends).select(
-        *plan.columns,
-        F.coalesce("__mix.rank", F.when(F.col("missing") > 0, 2.0).otherwise(-1.0)).alias("last_rank"),
-        F.col("__mix.key").alias("last_key"),
+        *plan.columns, F.coalesce("__mix.last", F.when(F.col("to_sample") > 0, 2.0).otherwise(-1.0)).alias("last_rank")
     )

@@ -28,7 +28,9 @@ def paths(model, text):
         yield states, p
 
 
-def test_forward_and_expected_counts():
+@pytest.mark.parametrize("together", [2, 100])
+def test_forward_and_expected_counts(monkeypatch, together):
+    monkeypatch.setattr(hm, "TOGETHER", together)
     model, texts = small_model(), [np.array(t, np.uint16) for t in ([0, 3, 1, 2, 2], [1], [2, 0, 0])]
     total = [sum(p for _, p in paths(model, t)) for t in texts]
     assert model.log10(texts) == pytest.approx(np.log10(total))
@@ -40,10 +42,28 @@ def test_forward_and_expected_counts():
                 moves[a, b] += p / whole
             for symbol, state in zip(text, states):
                 emissions[symbol, state] += p / whole
-    for found, wanted in zip(model.expected(*hm._stretches(texts)), (first, moves, emissions)):
+    for found, wanted in zip(model.expected(texts), (first, moves, emissions)):
         assert found == pytest.approx(wanted, abs=1e-4)
 
 
+def test_long_text_is_not_cut():
+    """Expected counts of 1,000 symbols against the forward and backward sums, place by place."""
+    model, text = small_model(), np.random.default_rng(2).integers(0, 4, 1000).astype(np.uint16)
+    forward, back = [model.first * model.emit[text[0]]], [np.ones(2)]
+    for symbol in text[1:]:
+        forward.append(forward[-1] @ model.next * model.emit[symbol])
+        forward[-1] /= forward[-1].sum()
+    for symbol in text[:0:-1]:
+        back.append(model.next @ (model.emit[symbol] * back[-1]))
+        back[-1] /= back[-1].sum()
+    shares = np.array(forward) * np.array(back[::-1])
+    shares /= shares.sum(axis=1, keepdims=True)
+    first, moves, emissions = model.expected([text])
+    assert first == pytest.approx(shares[0], abs=1e-4) and moves.sum() == pytest.approx(999, rel=1e-4)
+    assert moves.sum(axis=0) == pytest.approx(shares[1:].sum(axis=0), rel=1e-3)
+    assert emissions == pytest.approx(np.array([shares[text == s].sum(axis=0) for s in range(4)]), rel=1e-3)
+
+
 def test_scores(spark, monkeypatch):
     """Texts of either of two languages: the model tells them apart, word counts don't."""
     monkeypatch.setattr(hm, "SYMBOLS", 150)

@@ -52,6 +52,35 @@ def test_mix(spark):
     }
 
 
+def test_null_and_repeated_keys(spark):
+    """Made-up documents, half of them without a key and some with the same: each is drawn by itself."""
+    rows = [(None if i % 2 else i % 40, f"{i} " + "w " * (i * 31 % 60), "ab"[i % 3 == 0]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.plan_mix(docs, (5, 2, 1), 1.5)
+    sums = mix.taken().groupBy("target").agg(F.sum(F.col("copies") * F.col("size")).alias("words")).collect()
+    assert len(sums) == 2 and all(abs(r["words"] - r["target"]) <= 60 for r in sums)
+    drawn = mix.draw(docs).groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("words")).collect()
+    assert sorted(r["words"] for r in drawn) == sorted(r["words"] for r in sums)
+
+
+def test_inclusion_follows_the_chances(spark):
+    """Over many seeds a document is taken as often as its size says; the longest are certain."""
+    sizes = [1 + i % 20 for i in range(4000)] + [12_000, 8000]
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate(sizes)], "doc_id long, text string, source string").coalesce(1)
+    seeds, share = 3, 0.6
+    total = share * sum(sizes)
+    slope = (total - 20_000) / sum(n * n for n in sizes[:-2])
+    assert slope * 20 < 1
+    taken = [0] * len(sizes)
+    for seed in range(seeds):
+        for row in mixing.plan_mix(docs, (1,), share, seed=seed).taken().collect():
+            taken[row["doc_id"]] += row["copies"]
+    assert taken[-2:] == [seeds, seeds]
+    for n in (2, 10, 20):
+        same = [t for t, size in zip(taken, sizes) if size == n]
+        assert sum(same) / len(same) / seeds == pytest.approx(slope * n, abs=0.08)
+
+
 def test_odd_documents(docs, no_docs):
     mix = mixing.plan_mix(docs, (5, 2, 1), 1.5)
     assert mix.taken().count() == docs.count()
