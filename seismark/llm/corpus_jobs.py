@@ -91,10 +91,11 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the page lists allow or block each page's URL, and by which entry."""
+    """Whether each page's URL is allowed or blocked: by the rules, or else by the delivered list."""
     entries = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = table(spark, data_dir, "pages").select("page_id", "url")
-    return url_filter.judge(pages, entries).drop("url")
+    others = url_filter.canonical(table(spark, data_dir, "page_block_list"))
+    return url_filter.judge(pages, entries, others=others).drop("url")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = order_minhash.with_neighbour(table(spark, data_dir, "documents"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     kept = F.left("text", F.col("n_chars").cast("int") - third)
-    edited = pairs.withColumn("edited", F.concat(kept, whole(F.col("head"))))
+    edited = pairs.withColumn("edited", F.concat(kept, F.left(whole(F.col("head")), third)))
     edited = edited.withColumn("edited_sketch", order_minhash.sketch(F.col("edited")))
     nothing = F.array().cast("array<bigint>")
     return edited.select(

@@ -36,43 +36,56 @@ def path(url: Column) -> Column:
     return F.regexp_extract(whole(url), "(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def judge(pages: DataFrame, entries: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
-    """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
+def canonical(entries: DataFrame) -> DataFrame:
+    """``host``, ``path`` and ``verdict`` of a list as its entries are compared: A to Z lowered, no dot at the end, no null path."""
+    name = F.regexp_replace(F.translate("host", ascii_uppercase, ascii_lowercase), r"\.+\z", "")
+    return entries.select(name.alias("host"), whole(F.col("path")).alias("path"), "verdict")
+
+
+def judge(
+    pages: DataFrame, entries: DataFrame, url: str = "url", default: str = "allow", others: DataFrame | None = None
+) -> DataFrame:
+    """Adds ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` to every row of ``pages``.
 
     ``entries`` has ``host``, ``path`` and ``verdict`` of each listed entry. The
     longest one that fits gives its verdict, and ``rule`` names it; of entries
-    listed twice the verdict that sorts last holds. URLs that none fits, null
-    ones included, get ``default``. Columns of ``pages`` with these four names
-    are replaced.
+    listed twice the verdict that sorts last holds. Where none fits, those of
+    ``others`` decide in the same way, and ``listed`` names the one that does.
+    URLs that nothing fits, null ones included, get ``default``. Columns of
+    ``pages`` with these five names are replaced.
     """
-    listed = settle(entries.groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
-    # One row for each length of a listed path.
+    both = entries.select("host", "path", "verdict", F.lit(1).alias("first"))
+    if others is not None:
+        both = both.union(others.select("host", "path", "verdict", F.lit(0)))
+    listed = settle(both.groupBy("host", "path").agg(F.max(F.struct("first", "verdict")).alias("entry")))
+    # One row for each length of a listed path, and for each number of labels in a host.
     sizes = [row[0] for row in listed.select(F.length("path")).distinct().collect()]
+    labels = [row[0] for row in listed.select(F.size(F.split("host", "\\."))).distinct().collect()]
     addresses = pages.select(F.col(url).alias("url")).dropna().distinct()
-    keys = addresses.select("url", F.explode(_keys(host(F.col("url")), path(F.col("url")), sizes)).alias("k"))
+    keys = addresses.select("url", F.explode(_keys(host(F.col("url")), path(F.col("url")), labels, sizes)).alias("k"))
     likely = keys.select("url", "k.*").where(_may_contain(listed)(*_hashes()))
     fitting = join_bounded(likely, listed, on=["host", "path"], salt_by=["url"])
     rule = F.concat("host", "path")
-    best = fitting.groupBy("url").agg(F.max(F.struct(F.length(rule), rule.alias("rule"), "verdict")).alias("__best"))
+    order = F.struct("entry.first", F.length(rule), rule.alias("rule"), "entry.verdict")
+    best = fitting.groupBy("url").agg(F.max(order).alias("__best"))
     judged = pages.join(best.withColumnRenamed("url", "__url"), F.col(url) == F.col("__url"), "left").drop("__url")
     made = {
         "host": host(F.col(url)),
         "path": path(F.col(url)),
-        "rule": F.col("__best.rule"),
+        "rule": F.when(F.col("__best.first") == 1, F.col("__best.rule")),
         "verdict": F.coalesce("__best.verdict", F.lit(default)),
+        "listed": F.when(F.col("__best.first") == 0, F.col("__best.rule")),
     }
     return judged.withColumns(made).drop("__best")
 
 
-def _keys(host: Column, path: Column, sizes: list[int]) -> Column:
-    """Every end of the host that starts at a label, with every beginning of the path that has a listed length."""
-    labels = F.split(host, "\\.")
-    ends = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
+def _keys(host: Column, path: Column, labels: list[int], sizes: list[int]) -> Column:
+    """Every end of the host with a listed number of labels, with every beginning of the path that has a listed length."""
+    parts = F.split(host, "\\.")
+    counts = F.filter(F.array(*map(F.lit, labels)).cast("array<int>"), lambda n: n <= F.size(parts))
     starts = F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda n: n <= F.length(path))
     pair = lambda end: F.transform(starts, lambda n: F.struct(end.alias("host"), F.substring(path, 1, n).alias("path")))
-    return F.flatten(F.transform(ends, pair))
+    return F.flatten(F.transform(counts, lambda n: pair(F.call_function("substring_index", host, F.lit("."), -n))))
 
 
 def _hashes() -> tuple[Column, Column]:

@@ -13,7 +13,7 @@ from seismark.plans.workspace import table
 
 
 def test_stages(spark, odd):
-    docs, counts = table(spark, odd, "documents"), []
+    docs, counts = table(spark, odd, "documents").withColumn("a.b", F.lit(1)), []
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, odd).checkpoint()

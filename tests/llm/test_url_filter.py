@@ -43,3 +43,17 @@ def test_long_list(spark):
     pages = spark.range(20_000).selectExpr("id page_id", "concat('http://h', id, '.test/') url")
     blocked = url_filter.judge(pages, entries).where("verdict = 'block'")
     assert sorted(r["page_id"] for r in blocked.collect()) == list(range(5000))
+
+
+def test_second_list_and_long_hosts(spark):
+    """Made-up lists: the second one counts only where the first has nothing; a host of 20,000 labels is no trouble."""
+    schema = "host string, path string, verdict string"
+    first = spark.createDataFrame([("net", "/", "block")], schema)
+    others = [("EXAMPLE.com.", None, "block"), ("example.com", "/en/", "allow"), ("a.net", "/en/long/", "allow"), ("b.org", "/x", "allow"), ("b.org", "/x", "block")]
+    urls = ["http://a.net/en/long/1", "http://www.example.com", "http://example.com/en/1", "http://b.org/xy", "http://c.org/x", "http://" + "a." * 20_000 + "b.org/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge(pages, first, others=url_filter.canonical(spark.createDataFrame(others, schema)))
+    assert [(r["rule"], r["listed"], r["verdict"]) for r in found.orderBy("page_id").collect()] == [
+        ("net/", None, "block"), (None, "example.com", "block"), (None, "example.com/en/", "allow"),
+        (None, "b.org/x", "block"), (None, None, "allow"), (None, "b.org/x", "block"),
+    ]
