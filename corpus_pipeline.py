@@ -24,7 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out the documents that the quality model finds bad."""
-    scored = corpus_jobs.with_quality(docs.withColumn("__row", F.struct(*docs.columns)), table(spark, data_dir, "labels"))
+    scored = corpus_jobs.with_quality(docs.withColumn("__row", F.struct(*(F.col(f"`{c}`") for c in docs.columns))), table(spark, data_dir, "labels"))
     return scored.where(F.col("score") >= corpus_jobs.GOOD).select("__row.*")
 
 
