@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.llm.text import first_rows
+from seismark.llm.text import first_rows, settle
 
 #: Texts are compressed in blocks of so many bytes, so that a long text can't
 #: become its own dictionary.
@@ -61,7 +61,7 @@ def fit(
     texts = docs.select(key, _stretches(F.col(text), characters).alias("text")).where("text is not null")
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label")).dropna()
     known = known.join(texts.select(key), key, "left_semi")
-    known = known.withColumn("order", F.xxhash64(F.col(key).cast("string")))
+    known = settle(known.withColumn("order", F.xxhash64(F.col(key).cast("string"))))
     chosen = [first_rows(known.where(F.col("label") == v), "order", rows_per_label) for v in (0, 1)]
     found = texts.join(F.broadcast(chosen[0].union(chosen[1])), key).select("order", "text", "label")
     # A key that several texts have can bring in more of them.
