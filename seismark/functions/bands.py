@@ -23,10 +23,6 @@ def band_label(low: float, high: float) -> str:
     return f"{_edge_text(low)}-{_edge_text(high)}"
 
 
-def band_labels(edges: Sequence[float] = CATALOG_EDGES) -> list[str]:
-    return [band_label(lo, hi) for lo, hi in zip(edges, edges[1:])]
-
-
 def magnitude_band(
     magnitude: Column,
     edges: Sequence[float] = CATALOG_EDGES,
