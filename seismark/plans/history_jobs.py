@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismark.functions.calendar import clock_micros
+from seismark.operators.sequences import EARTH_KM, sequences
 from seismark.plans.workspace import table
 
-EARTH_KM = 6371.0
-
 
 def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every event with the period in which it was the current one."""
@@ -48,11 +47,15 @@ def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _earthquakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each earthquake once, by its latest version."""
+    """Each earthquake of known magnitude once, by its latest version."""
+    return _all_earthquakes(spark, data_dir).where("magnitude is not null and not isnan(magnitude)")
+
+
+def _all_earthquakes(spark: SparkSession, data_dir: str) -> DataFrame:
     events = table(spark, data_dir, "quake_events")
     kept = ("event_time", "event_type", "magnitude", "location", "latitude", "longitude")
     latest = events.groupBy("event_id").agg(F.max_by(F.struct(*kept), "updated").alias("e")).select("event_id", "e.*")
-    return latest.where("event_type = 'earthquake' and magnitude is not null and not isnan(magnitude)")
+    return latest.where("event_type = 'earthquake'")
 
 
 def _distance_km(a: str, b: str) -> Column:
@@ -123,6 +126,15 @@ def aftershock_counts(
     )
 
 
+def earthquake_sequences(spark: SparkSession, data_dir: str, radius_km: float = 20.0, days: int = 3) -> DataFrame:
+    """Every earthquake with its sequence: those that chains of links, near in time and place, join to it.
+
+    Statistics that take a swarm or an aftershock series for one event can count
+    ``sequence_id`` or keep the rows where ``event_id = mainshock_id``.
+    """
+    return sequences(_all_earthquakes(spark, data_dir), radius_km, days)
+
+
 def location_recurrence(spark: SparkSession, data_dir: str, lowest: float = 2.0, target: float = 5.0) -> DataFrame:
     """Earthquakes of at least ``target`` to expect per year at each location.
 
@@ -144,9 +156,10 @@ def location_recurrence(spark: SparkSession, data_dir: str, lowest: float = 2.0,
 # SQL (DuckDB dialect) stating what the jobs above return, over a view named
 # after each input table.
 
-_LATEST = """
+_ALL_LATEST = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated DESC) AS rn FROM quake_events)
-WHERE rn = 1 AND event_type = 'earthquake' AND magnitude IS NOT NULL AND NOT isnan(magnitude)"""
+WHERE rn = 1 AND event_type = 'earthquake'"""
+_LATEST = f"{_ALL_LATEST} AND magnitude IS NOT NULL AND NOT isnan(magnitude)"
 
 EVENT_REVISION_HISTORY_SQL = """
 WITH v AS (SELECT DISTINCT event_id, updated, event_time, magnitude, location FROM quake_events)
@@ -170,6 +183,19 @@ FROM e m LEFT JOIN e a ON a.magnitude < m.magnitude AND a.event_time > m.event_t
       + cos(radians(a.latitude)) * cos(radians(m.latitude)) * pow(sin(radians(a.longitude - m.longitude) / 2), 2)))) <= 100
 WHERE m.magnitude >= 5 GROUP BY m.event_id"""
 
+EARTHQUAKE_SEQUENCES_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED (SELECT event_id, event_time, magnitude, latitude, longitude FROM ({_ALL_LATEST})),
+links AS MATERIALIZED (
+  SELECT a.event_id AS a, b.event_id AS b FROM e a JOIN e b
+    ON b.event_time BETWEEN a.event_time - INTERVAL 72 HOURS AND a.event_time + INTERVAL 72 HOURS
+  WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= 20),
+reached(a, b) AS (
+  SELECT event_id, event_id FROM e UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT r.a, first(event_id ORDER BY event_time, event_id), count(*),
+       first(event_id ORDER BY magnitude DESC, event_time, event_id) FILTER (WHERE magnitude IS NOT NULL AND NOT isnan(magnitude))
+FROM reached r JOIN e ON e.event_id = r.b GROUP BY r.a"""
+
 LOCATION_RECURRENCE_SQL = f"""
 WITH s AS (SELECT (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 / 86400 / 365.25 AS years FROM quake_events),
 g AS (
@@ -181,5 +207,6 @@ SQL_BY_JOB = {
     "event_revision_history": EVENT_REVISION_HISTORY_SQL,
     "feed_duplicate_lines": FEED_DUPLICATE_LINES_SQL,
     "aftershock_counts": AFTERSHOCK_COUNTS_SQL,
+    "earthquake_sequences": EARTHQUAKE_SEQUENCES_SQL,
     "location_recurrence": LOCATION_RECURRENCE_SQL,
 }
