@@ -15,7 +15,7 @@ from __future__ import annotations
 import posixpath
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 LOG = "_published"
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None], part: str = "") -> str:
-    """Let ``write`` fill a new folder, then make that the current one of ``part``; returns the folder."""
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], part: str | Sequence[str] = "") -> str:
+    """Let ``write`` fill a new folder, then make that the current one of ``part``; returns the folder.
+
+    Several parts that the folder holds become current together.
+    """
     version = f"version={time.time_ns()}-{uuid.uuid4().hex[:8]}"
     folder = posixpath.join(path, version)
     write(folder)
-    entry = spark.createDataFrame([(f"{version}\t{part}",)], "value string").coalesce(1)
+    parts = [part] if isinstance(part, str) else part
+    entry = spark.createDataFrame([(f"{version}\t{name}",) for name in parts], "value string").coalesce(1)
     entry.write.mode("append").text(posixpath.join(path, LOG))
     return folder
 
