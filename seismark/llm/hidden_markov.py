@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from seismark.llm.text import settle, words
+from seismark.llm.text import words
+from seismark.plans.workspace import settle
 
 #: Words whose probabilities every task holds; with the two other symbols they fit 16 bits.
 SYMBOLS = 65_000

@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismark.llm.text import settle, words
+from seismark.llm.text import words
+from seismark.plans.workspace import settle
 
 #: Slices of a source's ranking in which words are added up before single documents are looked at.
 SLICES = 4096

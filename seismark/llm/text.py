@@ -8,8 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismark.plans.workspace import ensure_checkpoint_dir
-
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = "[ \\t-\\r]+"
 
@@ -34,16 +32,6 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read from there.
-
-    For rows that several later steps read: they are made once, and a lost
-    executor costs a read instead of the work behind them.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def first_rows(rows: DataFrame, order: str, most: int) -> DataFrame:
     """The ``most`` rows with the smallest ``order``, a 64-bit hash, or a few less.
 
