@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from seismark.plans.workspace import settle
 
-
 #: Items that are looked up in one pass over the documents.
 ITEMS_AT_ONCE = 5_000
 #: ASCII characters other than letters and digits part terms, and A to Z are lowered; all others are kept.
