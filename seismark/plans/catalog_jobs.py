@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismark.functions.bands import CATALOG_EDGES
-from seismark.operators import analyses, forecast, sketches
+from seismark.functions.calendar import clock_micros
+from seismark.operators import analyses, clustering, forecast, sketches
 from seismark.plans.workspace import ensure_checkpoint_dir, output_path, table
 from seismark.sources.catalog import to_catalog, with_year_month
+from seismark.sources.publishing import current, publish
 
 CATALOG_TABLE = "quake_events"
+# Magnitudes between which a clustered catalog tells them apart.
+CLUSTERED_MAGNITUDES = (-2.0, 10.0)
 # One-unit bands from -1 to 9 for the wide histogram.
 WIDE_EDGES = (-1, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9)
 
@@ -172,6 +176,23 @@ def stage_quake_events(spark: SparkSession, data_dir: str, path: str | None = No
     return spark.read.schema(schema).parquet(path).select("event_id", "event_time", "magnitude", "location", "year", "month")
 
 
+def stage_clustered_catalog(catalog_df: DataFrame, path: str, files: int | None = None) -> None:
+    """Publish a catalog so that filters on time, on magnitude or on both skip most of its row groups."""
+    micros = clock_micros(F.col("event_time"))
+    first, last = catalog_df.agg(F.min(micros), F.max(micros)).first()
+    time = clustering.share_position(micros.cast("double"), float(first or 0), float(last or 0))
+    magnitude = clustering.share_position(F.col("magnitude"), *CLUSTERED_MAGNITUDES)
+    rows = clustering.clustered(catalog_df, clustering.curve_position(magnitude, time), files)
+    publish(catalog_df.sparkSession, path, rows.write.parquet)
+
+
+def stage_clustered_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stage the typed catalog for queries by magnitude band over any period; return the staged rows."""
+    path = path or output_path(spark, "staged", "clustered_events")
+    stage_clustered_catalog(catalog(spark, data_dir, keep=("event_id",)), path)
+    return spark.read.parquet(current(spark, path))
+
+
 # SQL (DuckDB dialect) stating what the jobs above return, over a
 # view named after each input table. Tests compare the jobs with it.
 
@@ -184,6 +205,8 @@ _BANDS = """CASE WHEN magnitude >= 1 AND magnitude < 2 THEN '1-2'
 
 CATALOG_PROJECTION_SQL = "SELECT event_time, magnitude, location FROM quake_events"
 
+STAGE_CLUSTERED_EVENTS_SQL = "SELECT event_id, event_time, magnitude, location FROM quake_events"
+
 DAILY_AVERAGE_SQL = """
 SELECT CAST(event_time AS DATE) AS event_date, avg(coalesce(magnitude, 0)) AS avg_magnitude
 FROM quake_events GROUP BY 1"""
@@ -293,6 +316,7 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC) = 1"""
 
 SQL_BY_JOB = {
     "catalog_projection": CATALOG_PROJECTION_SQL,
+    "stage_clustered_events": STAGE_CLUSTERED_EVENTS_SQL,
     "latest_event_versions": LATEST_EVENT_VERSIONS_SQL,
     "daily_average": DAILY_AVERAGE_SQL,
     "daily_average_drop_missing": DAILY_AVERAGE_DROP_MISSING_SQL,

@@ -12,6 +12,7 @@ repeated header lines, CRLF line ends and empty trailing lines.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ RANGE_HEADER = ("Range", "Total")
 DATE_HEADER = ("Date", "Average")
 HEADER_LINES = ("Range\tTotal", "Date\tAverage")
 
+#: Folder of a report's index; readers of the report pass over names that start so.
+INDEX = "_keys"
+
 _WRITE_OPTIONS = {
     "sep": "\t",
     "quote": "",
@@ -137,13 +141,38 @@ def read_report_lines(parts: DataFrame) -> DataFrame:
     )
 
 
+def index_report(spark: SparkSession, path: str) -> None:
+    """Note the first and last key of each file of the report now at ``path``, for ``look_up``.
+
+    The index lies in the report's own folder, hidden from readers of the report, so it
+    goes when a new version takes over.
+    """
+    folder = current(spark, path)
+    lines = spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"), "_metadata.file_path")
+    keys = parse_report_lines(lines, tabs_in_keys=True).groupBy("file_path")
+    found = keys.agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"))
+    found.coalesce(1).write.mode("overwrite").parquet(posixpath.join(folder, INDEX))
+
+
+def look_up(spark: SparkSession, path: str, key: str, value_type: str = "double") -> DataFrame:
+    """The ``(key, value)`` rows of one key of an indexed report; opens only files that may hold it."""
+    index = spark.read.parquet(posixpath.join(current(spark, path), INDEX))
+    files = [row["file_path"] for row in index.where(F.lit(key).between(F.col("first_key"), F.col("last_key"))).collect()]
+    if not files:
+        return spark.createDataFrame([], f"key string, value {value_type}")
+    return _typed(spark.read.option("lineSep", "\n").text(files), "string", value_type).where(F.col("key") == key)
+
+
 def read_report(spark: SparkSession, path: str, key_type: str = "string", value_type: str = "double") -> DataFrame:
     """The report now published at ``path``, or in that plain folder, as typed ``(key, value)`` rows.
 
     Lines split at LF only, so a carriage return inside a key survives.
     """
-    lines = spark.read.option("lineSep", "\n").text(current(spark, path)).withColumnRenamed("value", "line")
-    data = parse_report_lines(lines, tabs_in_keys=True)
+    return _typed(spark.read.option("lineSep", "\n").text(current(spark, path)), key_type, value_type)
+
+
+def _typed(lines: DataFrame, key_type: str, value_type: str) -> DataFrame:
+    data = parse_report_lines(lines.withColumnRenamed("value", "line"), tabs_in_keys=True)
     return data.select(
         F.col("key").try_cast(key_type).alias("key") if key_type != "string" else F.col("key"),
         F.col("value_text").try_cast(value_type).alias("value"),
