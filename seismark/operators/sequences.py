@@ -113,10 +113,11 @@ def _box() -> list[Column]:
 
 def _linked_cells(placed: DataFrame, cells: DataFrame, radius_km: float, days: int) -> DataFrame:
     """Pairs ``(a, b)`` of cells of which some two events are linked."""
-    boxes = cells.select("id", *BOX)
-    pairs = _neighbours(cells, radius_km).join(
-        cells.select("period", "band", "cell", *_side("b", cells)), ["period", "band", "cell"]
-    )
+    place = ["period", "band", "cell"]
+    # Places are many times as many as cells, so they are never sent whole to every task.
+    pairs = _neighbours(cells, radius_km).hint("merge").join(cells.select(*place, F.col("id").alias("b")), place)
+    for side in ("a", "b"):
+        pairs = pairs.join(cells.select(*_side(side, cells)), side)
     judged = settle(_judged(pairs, radius_km, days))
     links, unsure = [judged.where("near").select("a", "b")], judged.where("not near")
     unsure = unsure.select("a", "b", *(F.lit(0).cast("long").alias(c) for c in ("a_x", "a_y", "b_x", "b_y")))
@@ -158,7 +159,7 @@ def _side(side: str, boxes: DataFrame) -> list[Column]:
 
 
 def _neighbours(cells: DataFrame, radius_km: float) -> DataFrame:
-    """A row for each place within reach of a cell: its own period's from there on, and all of the next."""
+    """A row for each place within reach of cell ``a``: its own period's from there on, and all of the next."""
     height = _height(radius_km)
     rows = cells.where("south is not null").select("period", "band", "cell", *_side("a", cells))
     rows = rows.withColumnsRenamed({"band": "own_band", "cell": "own_cell", "period": "own_period"})
@@ -176,7 +177,7 @@ def _neighbours(cells: DataFrame, radius_km: float) -> DataFrame:
     rows = rows.withColumn("cell", F.explode(F.transform(near, lambda c: F.pmod(c, around))))
     rows = rows.withColumn("period", F.explode(F.array("own_period", F.col("own_period") + 1)))
     later = F.struct("period", "band", "cell") > F.struct(*(F.col(f"own_{c}").alias(c) for c in ("period", "band", "cell")))
-    return rows.where(later).drop("own_period", "own_band", "own_cell")
+    return rows.where(later).select("a", "period", "band", "cell")
 
 
 def _judged(pairs: DataFrame, radius_km: float, days: int) -> DataFrame:

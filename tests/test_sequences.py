@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from seismark.operators import sequences as module
 from seismark.operators.sequences import sequences
 
 COLUMNS = "event_id string, event_time timestamp_ntz, magnitude double, latitude double, longitude double"
@@ -104,3 +105,13 @@ def test_exact_limits_repeats_and_missing_places(spark):
     assert sequences(spark.createDataFrame([], COLUMNS)).count() == 0
     with pytest.raises(ValueError):
         sequences(spark.createDataFrame([], COLUMNS), radius_km=0)
+
+
+def test_places_around_cells_are_not_broadcast(spark, scratch_dir, monkeypatch, capsys):
+    """Every cell has dozens of places around it, which no single machine has to hold."""
+    joined, judged = [], module._judged
+    monkeypatch.setattr(module, "_judged", lambda pairs, *limits: joined.append(pairs) or judged(pairs, *limits))
+    spark.createDataFrame(crowd(1, 20, 10.0, 10.0, 30, 5), COLUMNS).write.parquet(f"{scratch_dir}/events")
+    sequences(spark.read.parquet(f"{scratch_dir}/events")).count()
+    joined[0].explain()
+    assert "SortMergeJoin [period" in capsys.readouterr().out
