@@ -167,8 +167,8 @@ def keep_lines(decoded: DataFrame, condition: Column) -> DataFrame:
     """``decoded.where(condition)``, evaluated on the decoded columns.
 
     Spark moves an ordinary filter below the decoding and spells out there what
-    each column stands for. For a condition on several of them that is more code
-    than it can compile.
+    each column stands for, again and again. Lines then take several times as long,
+    and a condition on several columns is more code than Spark can compile.
     """
     once = F.explode(F.array_repeat(F.lit(True), F.coalesce(condition, F.lit(False)).cast("int")))
     return decoded.withColumn("__kept", once).drop("__kept")
@@ -192,14 +192,14 @@ def screen_lines(
     if malformed == "flag":
         return decoded
     if malformed == "drop":
-        return decoded.where(~bad)
+        return keep_lines(decoded, ~bad)
     if malformed == "fail":
         return decoded.where(fail_when(bad, F.concat(F.lit(message), F.col(origin).cast("string"))))
     raise ValueError(f"unknown policy {malformed!r}; choose flag, drop or fail")
 
 
 def valid_lines(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reject_reason").isNull())
+    return keep_lines(decoded, F.col("reject_reason").isNull())
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from seismark.sources.feed import decode_lines
+from seismark.sources.feed import decode_lines, valid_lines
 from tests.golden import line
 
 BASE = line("2017-01-01T00:10:00.000Z", "1.0", "ak")
@@ -89,3 +89,15 @@ def test_long_quoted_place(spark):
     df = spark.createDataFrame([(1, with_field(13, place))], "line_id long, line string")
     row = decode_lines(df).first()
     assert row.reject_reason is None and row.location == "ak"
+
+
+@pytest.mark.parametrize("kept", [valid_lines])
+def test_keeping_some_lines_decodes_each_once(spark, scratch_dir, capsys, kept):
+    spark.createDataFrame([(BASE,)], "line string").write.parquet(f"{scratch_dir}/lines")
+    decoded = decode_lines(spark.read.parquet(f"{scratch_dir}/lines"))
+
+    def searches(df):
+        df.explain()
+        return capsys.readouterr().out.count("regexp")
+
+    assert 0 < searches(kept(decoded)) <= searches(decoded)
