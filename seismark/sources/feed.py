@@ -203,7 +203,7 @@ def valid_lines(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reject_reason").isNotNull())
+    return keep_lines(decoded, F.col("reject_reason").isNotNull())
 
 
 def reject_counts(decoded: DataFrame) -> DataFrame:

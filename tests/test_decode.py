@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from seismark.sources.feed import decode_lines, valid_lines
+from seismark.sources.feed import decode_lines, rejected_lines, valid_lines
 from tests.golden import line
 
 BASE = line("2017-01-01T00:10:00.000Z", "1.0", "ak")
@@ -91,7 +91,7 @@ def test_long_quoted_place(spark):
     assert row.reject_reason is None and row.location == "ak"
 
 
-@pytest.mark.parametrize("kept", [valid_lines])
+@pytest.mark.parametrize("kept", [valid_lines, rejected_lines])
 def test_keeping_some_lines_decodes_each_once(spark, scratch_dir, capsys, kept):
     spark.createDataFrame([(BASE,)], "line string").write.parquet(f"{scratch_dir}/lines")
     decoded = decode_lines(spark.read.parquet(f"{scratch_dir}/lines"))
