@@ -58,3 +58,9 @@ def test_parts_are_replaced_one_by_one(spark, scratch_dir):
     assert publishing.current_parts(spark, path) == {"a": first[2], "b": first[1]}
     assert publishing.superseded(spark, path) == [first[0]]
     assert spark.read.parquet(*publishing.current_parts(spark, path).values()).count() == 4
+
+
+def test_few_bytes_are_dealt_out_to_many_tasks(spark):
+    rows = publishing.dealt_out(spark.range(400).select((F.col("id") % 100).alias("report")), "report")
+    placed = rows.select("report", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == 100 and len({r["task"] for r in placed}) > 4
