@@ -50,6 +50,26 @@ def test_words_with_marks():
         assert list(np.frombuffer(own.ids(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_go_straight_to_the_merges():
+    """Invented words that hold every such letter have their usual ids without a pass through the whole tokenizer."""
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer, own = Tokenizer.from_str(vocabulary), packing.ByteTokenizer(vocabulary)
+    own.tokenizer = None
+    letters = [chr(i) for i in range(0x250) if chr(i).isalpha() and chr(i) not in "ªµº"]
+    draw = random.Random(7)
+    words = letters + ["".join(draw.choices(letters[: 52 + 60 * (i % 2)], k=1 + i % 15)) for i in range(3000)]
+    for text in (" ".join(words), " " + " ".join(reversed(words))):
+        assert list(np.frombuffer(own.ids(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_remembered_between_tasks():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = file.read()
+    packing.shared_tokenizer(vocabulary).ids("remembered")
+    assert "remembered" in packing.shared_tokenizer(vocabulary[:-1] + vocabulary[-1]).memo
+
+
 def test_lengths():
     for total in range(1, 300):
         assert sum(packing.lengths(total, 64)) == total
