@@ -217,7 +217,8 @@ def publish_text_folder(
     if malformed not in ("drop", "fail"):
         raise ValueError(f"unknown policy {malformed!r}; choose drop or fail")
     decoded = _kept_text(feed.decode_for_all(feed.read_catalog_text(spark, folder, places=True)))
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    # Many small files make many small tasks; the reports then read the lines in tasks of a fair size.
+    decoded = decoded.hint("rebalance", "file_name", "block").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if malformed == "fail":
             feed.screen_lines(decoded, "fail", message="malformed catalog line in ", origin="file_name").count()
