stream_weekly_magnitudes: split each arriving line once

Symptom: The weekly listing spent nearly all its time decoding lines, many times what other streams need for the same lines.
Evidence: Spark moved the magnitude filter below the decoding and repeated the line's split 73 times in it; decoding 294,531 lines took 214 CPU seconds.
Fix: The listing picks its magnitude band from the decoded columns, with keep_lines, as it already picks the valid lines. Typed catalogs keep the plain filter, which reaches their files.
Effect: at 1 GB of input CPU 2342 -> 308 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 63 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 12445 -> 1072 s, shuffle 7.04 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 29.92 GB, longest task 221 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2461 -> 340 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.01 GB, longest task 66 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -10,7 +10,7 @@ the busiest network) costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,19 +152,21 @@ def weekly_magnitudes(
     high: float = 2.0,
     missing: str = "zero",
     legacy: bool = False,
+    keep: Callable[[DataFrame, Column], DataFrame] = DataFrame.where,
 ) -> DataFrame:
     """Every event with ``low <= magnitude <= high``, labelled with its week of the month.
 
     Not an aggregate: one row per event, copies included. Both band ends are
     included and NaN is excluded. A plain scan, filter and projection with
-    no shuffle. ``legacy`` reads only the last digit of the day.
+    no shuffle. ``legacy`` reads only the last digit of the day. ``keep`` picks
+    the events of the band; for lines decoded in the same query, pass ``feed.keep_lines``.
     """
     in_band = _mag().between(F.lit(float(low)), F.lit(float(high)))
     rows = catalog.select(_time(), _mag())
     if missing == "fail":
         rows = apply_missing(rows, "magnitude", missing)
     # Filtering before missing magnitudes are filled in lets the filter reach the files.
-    rows = rows.where(in_band | _mag().isNull() if missing == "zero" and low <= 0 <= high else in_band)
+    rows = keep(rows, in_band | _mag().isNull() if missing == "zero" and low <= 0 <= high else in_band)
     rows = apply_missing(rows, "magnitude", missing)
     week = week_of_month(_time(), legacy)
     if legacy:

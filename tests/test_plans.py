@@ -6,6 +6,8 @@ import contextlib
 import io
 
 from seismark.plans import catalog_jobs, feed_jobs
+from seismark.plans.workspace import table
+from seismark.streaming import refresh
 
 
 def plan(df) -> str:
@@ -50,3 +52,8 @@ def test_weekly_band_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(magnitude,0.0),LessThanOrEqual(magnitude,2.0)),IsNull(magnitude))]" in text
     text = plan(catalog_jobs.weekly_magnitudes_custom_band(spark, sf001))
     assert "GreaterThanOrEqual(magnitude" in text.split("PushedFilters:")[1]
+
+
+def test_weekly_listing_splits_each_line_once(spark, sf001):
+    text = plan(refresh.weekly_listing(table(spark, sf001, "feed_lines")))
+    assert text.count("regexp_extract_all") == 1
